@@ -1,0 +1,21 @@
+"""Join helpers that only broadcast a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup list (stop words, top-k lists) sent whole to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(small)`` if it has at most ``max_rows`` rows, else ``small``.
+
+    The check counts at most ``max_rows + 1`` rows. Above the bound the side is
+    left to the planner, which shuffles both sides (and adaptive execution may
+    still pick a broadcast from runtime sizes).
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
