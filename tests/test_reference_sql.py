@@ -1,0 +1,80 @@
+"""Each job against the SQL statement kept beside its code, run in DuckDB."""
+
+import math
+
+import duckdb
+import pytest
+
+from tweetscope.operators import bayes, dedupe, geo, profile, words
+from tweetscope.plans import classify, exploration
+
+CASES = [
+    ("corpus_profile", exploration.corpus_profile, profile.CORPUS_PROFILE_SQL),
+    ("sql_profile", exploration.sql_profile, profile.SQL_PROFILE_SQL),
+    ("text_length_histogram", exploration.text_length_histogram, profile.TEXT_LENGTH_HISTOGRAM_SQL),
+    ("words_per_tweet_histogram", exploration.words_per_tweet_histogram, profile.WORDS_PER_TWEET_HISTOGRAM_SQL),
+    ("tweet_quality_checks", exploration.tweet_quality_checks, profile.TWEET_QUALITY_CHECKS_SQL),
+    ("tweets_per_country", exploration.tweets_per_country, geo.TWEETS_PER_COUNTRY_SQL),
+    ("country_centroids", exploration.country_centroids, geo.COUNTRY_CENTROIDS_SQL),
+    ("country_code_centroids", exploration.country_code_centroids, geo.COUNTRY_CODE_CENTROIDS_SQL),
+    ("peak_local_hour", exploration.peak_local_hour, geo.PEAK_LOCAL_HOUR_SQL),
+    ("country_hour_counts", exploration.country_hour_counts, geo.COUNTRY_HOUR_COUNTS_SQL),
+    ("tweets_per_city", exploration.tweets_per_city, geo.TWEETS_PER_CITY_SQL),
+    ("city_peak_local_hour", exploration.city_peak_local_hour, geo.CITY_PEAK_LOCAL_HOUR_SQL),
+    ("country_user_counts", exploration.country_user_counts, geo.COUNTRY_USER_COUNTS_SQL),
+    ("country_bounding_boxes", exploration.country_bounding_boxes, geo.COUNTRY_BOUNDING_BOXES_SQL),
+    ("country_text_stats", exploration.country_text_stats, geo.COUNTRY_TEXT_STATS_SQL),
+    ("tweets_per_language", exploration.tweets_per_language, geo.TWEETS_PER_LANGUAGE_SQL),
+    ("tweets_per_place_type", exploration.tweets_per_place_type, geo.TWEETS_PER_PLACE_TYPE_SQL),
+    ("place_activity", exploration.place_activity, geo.PLACE_ACTIVITY_SQL),
+    ("top_cities_per_country", exploration.top_cities_per_country, geo.TOP_CITIES_PER_COUNTRY_SQL),
+    ("top_users", exploration.top_users, geo.TOP_USERS_SQL),
+    ("daily_country_counts", exploration.daily_country_counts, geo.DAILY_COUNTRY_COUNTS_SQL),
+    ("place_name_collisions", exploration.place_name_collisions, geo.PLACE_NAME_COLLISIONS_SQL),
+    ("top_words", exploration.top_words, words.TOP_WORDS_SQL),
+    ("top_words_per_city", exploration.top_words_per_city, words.TOP_WORDS_PER_CITY_SQL),
+    ("country_word_counts", exploration.country_word_counts, words.COUNTRY_WORD_COUNTS_SQL),
+    ("top_words_per_country", exploration.top_words_per_country, words.TOP_WORDS_PER_COUNTRY_SQL),
+    ("place_word_frequencies", exploration.place_word_frequencies, words.PLACE_WORD_FREQUENCIES_SQL),
+    ("word_frequencies", exploration.word_frequencies, words.WORD_FREQUENCIES_SQL),
+    ("stop_word_matches", exploration.stop_word_matches, words.STOP_WORD_MATCHES_SQL),
+    ("top_hashtags", exploration.top_hashtags, words.TOP_HASHTAGS_SQL),
+    ("read_stop_words", exploration.read_stop_words, words.READ_STOP_WORDS_SQL),
+    ("place_word_counts", classify.place_word_counts, bayes.PLACE_WORD_COUNTS_SQL),
+    ("place_counts", classify.place_counts, bayes.PLACE_COUNTS_SQL),
+    ("fit_place_model", classify.fit_place_model, bayes.FIT_PLACE_MODEL_SQL),
+    ("query_terms", classify.query_terms, bayes.QUERY_TERMS_SQL),
+    ("classify_batch", classify.classify_batch, bayes.CLASSIFY_BATCH_SQL),
+    ("classify_text", classify.classify_text, bayes.CLASSIFY_TEXT_SQL),
+    ("query_word_coverage", classify.query_word_coverage, bayes.QUERY_WORD_COVERAGE_SQL),
+    ("duplicate_tweet_report", lambda s, d: dedupe.duplicate_tweet_report(s.read.parquet(f"{d}/geotweets.parquet")),
+     dedupe.DUPLICATE_TWEET_REPORT_SQL),
+]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 6)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    folder = f"{data_dir}/{request.param}"
+    con = duckdb.connect()
+    for t in ("geotweets", "tweet_lines", "query_texts", "stop_words"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return folder, con
+
+
+@pytest.mark.parametrize("name, job, sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, tables, name, job, sql):
+    folder, con = tables
+    df = job(spark, folder)
+    got = _rows(tuple(r) for r in df.collect())
+    expected = _rows(con.execute(sql).fetchall())
+    assert got == expected
