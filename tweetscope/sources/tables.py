@@ -63,13 +63,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than there are cores.
+
+    A table stored as one file with one row group is read by one task, which
+    would then tokenise every row alone. Such a scan is redistributed round
+    robin over the cores. A large table already has more splits than cores
+    and is returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed 13-column message table, columns in delivery order."""
-    return read_table(spark, tables_dir, "geotweets").select(*TWEET_COLUMNS)
+    return spread_narrow_scan(read_table(spark, tables_dir, "geotweets").select(*TWEET_COLUMNS))
 
 
 def read_tweet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "tweet_lines").select("file_name", "line_no", "line")
+    return spread_narrow_scan(read_table(spark, tables_dir, "tweet_lines").select("file_name", "line_no", "line"))
 
 
 def read_query_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
