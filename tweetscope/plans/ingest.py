@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetscope.functions.time import MS_PER_DAY, MS_PER_HOUR
-from tweetscope.operators import dedupe, geo
+from tweetscope.operators import dedupe
 from tweetscope.operators.joins import bounded_broadcast
 from tweetscope.sources.store import (
     commit_version,
@@ -192,4 +192,4 @@ def incremental_tweets_per_country(spark: SparkSession, tables_dir: str, out_dir
     """
     root = new_run_dir(spark, "incremental_tweets_per_country", out_dir)
     result = update_country_counts(spark, root, read_tweet_lines(spark, tables_dir))
-    return geo.tweets_per_country(result)
+    return result.orderBy(F.desc("tweet_count"), F.asc("country_name"))
