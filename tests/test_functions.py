@@ -63,3 +63,26 @@ def test_java_double_layout():
 def test_null_text_has_no_tokens(spark):
     df = spark.createDataFrame([(None,)], "t string")
     assert df.select(F.size(tokens("t")).alias("n")).collect()[0].n in (-1, None)
+
+
+def test_double_text_expression_matches_python_statement(spark):
+    import random
+
+    from tweetscope.functions.format import java_double_text
+
+    rng = random.Random(7)
+    values = [rng.uniform(-1, 1) * 10 ** rng.randint(-30, 15) for _ in range(3000)]
+    values += [0.0, -0.0, 1e-3, 1e7, 9999999.999, 0.1, 0.025, 1e-4, 2.5e-4, 123.0, 58.0001800927086, 5e-324]
+    values += [math.inf, -math.inf]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "d double")
+    for r in df.select("d", java_double_text("d").alias("s")).collect():
+        assert r.s == format_java_double(r.d), r.d
+
+
+def test_no_python_in_report_plans(spark):
+    from tweetscope.operators import profile, reports
+    from tests.conftest import TWEET_DDL, tweet
+
+    t = spark.createDataFrame([tweet("a b")], TWEET_DDL)
+    plan = reports.profile_report(profile.corpus_profile(t))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan
