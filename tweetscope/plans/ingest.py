@@ -12,6 +12,7 @@ from tweetscope.operators import dedupe
 from tweetscope.operators.joins import bounded_broadcast
 from tweetscope.sources.store import (
     commit_version,
+    committed_versions,
     latest_version,
     new_run_dir,
     next_version_dir,
@@ -83,22 +84,34 @@ def duplicate_tweet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe.duplicate_tweet_report(read_tweets(spark, tables_dir))
 
 
+def stored_tweets(spark: SparkSession, root: str) -> DataFrame:
+    """The stored message table: the union of every committed version's rows.
+
+    A merge only ever adds rows, so each version holds just the rows its
+    merge added, and nothing already stored is rewritten.
+    """
+    paths = [f"{root.rstrip('/')}/{v}/tweets" for v in committed_versions(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], TWEET_SCHEMA)
+    return spark.read.schema(TWEET_SCHEMA).parquet(*paths)
+
+
 def merge_into(spark: SparkSession, root: str, source: DataFrame) -> DataFrame:
     """Upsert ``source`` rows into the stored message table under ``root``.
 
-    The stored table is kept free of copies, so each merge only anti-joins
-    the new rows against it; merging the same rows again changes nothing
-    (no new version is written).
+    The stored table is kept free of copies, so a merge anti-joins the
+    distinct new rows against it and commits only the rows it lacks as a new
+    version. Merging the same rows again finds nothing to add and writes
+    nothing; a merge stopped before its commit leaves an ignored folder.
     """
-    current = latest_version(spark, root)
-    target = spark.read.parquet(f"{current}/tweets")
+    target = stored_tweets(spark, root)
     added = dedupe.new_rows(source, target)
     if added.limit(1).count() == 0:
         return target
     version = next_version_dir(spark, root)
-    merged = write_parquet(target.unionByName(added), f"{version}/tweets")
+    write_parquet(added, f"{version}/tweets")
     commit_version(spark, version)
-    return merged
+    return stored_tweets(spark, root)
 
 
 def merge_tweet_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
