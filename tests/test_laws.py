@@ -167,3 +167,11 @@ def test_approximations_stay_within_bounds(spark, tables):
     for w, f in top.items():
         assert abs(f - counts[w]) <= 0.001 * n and counts[w] >= f10 - 0.002 * n
     assert all(w in top for w, f in counts.items() if f > f10 + 0.002 * n)
+
+
+def test_place_agreement_counts(spark):
+    preds = spark.createDataFrame([(1, "A"), (2, "A"), (2, "B"), (3, "C")], "k int, place_name string")
+    texts = spark.createDataFrame([(1, "A", "X"), (2, "B", "X"), (3, "A", "Y"), (4, "A", "Y")],
+                                  "k int, place_name string, country_code string")
+    got = {r.country_code: tuple(r)[1:] for r in bayes.place_agreement(preds, texts, ("k",)).collect()}
+    assert got == {"X": (2, 2, 1, 2, 0.5), "Y": (2, 1, 0, 0, 0.0)}

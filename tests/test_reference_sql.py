@@ -78,3 +78,9 @@ def test_job_matches_reference_sql(spark, tables, name, job, sql):
     got = _rows(tuple(r) for r in df.collect())
     expected = _rows(con.execute(sql).fetchall())
     assert got == expected
+
+
+def test_country_name_aliases(spark, tables):
+    folder, con = tables
+    got = _rows(tuple(r) for r in exploration.country_name_aliases(spark, folder).collect())
+    assert got == _rows(con.execute(geo.COUNTRY_NAME_ALIASES_SQL).fetchall())

@@ -336,3 +336,22 @@ SELECT place_name, count(DISTINCT country_code) AS country_count,
 FROM geotweets GROUP BY 1
 HAVING count(DISTINCT country_code) > 1 OR count(DISTINCT place_type) > 1
 """
+
+
+def country_name_aliases(tweets: DataFrame) -> DataFrame:
+    """Every country_name spelling used with each country code, with its rows.
+
+    ``country_code, country_name, tweet_count, name_rank`` where rank 1 is
+    the most used spelling (ties to the smaller name): a lookup for folding
+    localized names into one label.
+    """
+    counts = tweets.groupBy("country_code", "country_name").agg(_n().alias("tweet_count"))
+    w = Window.partitionBy("country_code").orderBy(F.desc("tweet_count"), F.asc("country_name"))
+    return counts.withColumn("name_rank", F.row_number().over(w))
+
+
+COUNTRY_NAME_ALIASES_SQL = """
+SELECT country_code, country_name, count(*) AS tweet_count,
+       CAST(row_number() OVER (PARTITION BY country_code ORDER BY count(*) DESC, country_name) AS INTEGER) AS name_rank
+FROM geotweets GROUP BY 1, 2
+"""

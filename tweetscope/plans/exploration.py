@@ -159,6 +159,10 @@ def country_code_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.country_code_centroids(read_tweets(spark, tables_dir))
 
 
+def country_name_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geo.country_name_aliases(read_tweets(spark, tables_dir))
+
+
 def country_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.country_hour_counts(read_tweets(spark, tables_dir))
 
