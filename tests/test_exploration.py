@@ -115,3 +115,19 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     a = words.top_words_per_city(t, s).collect()
     b = words.top_words_per_city(t.repartition(7), s).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_exploration_reports_write_seven_files(spark, data_dir, scratch):
+    from tweetscope.plans import exploration
+    from tweetscope.sources.store import list_subdirs
+
+    folder = f"{data_dir}/sf0.001"
+    counts = {r.report: r.lines for r in exploration.exploration_reports(spark, folder, out_dir=scratch).collect()}
+    assert counts["corpus_profile"] == 11 and len(counts) == 7
+    run = f"{scratch}/exploration_reports/" + list_subdirs(spark, f"{scratch}/exploration_reports")[0]
+    lines = [r.value for r in spark.read.text(f"{run}/tweets_per_country").collect()]
+    expected = [f"{r.country_name}\t{r.tweet_count}" for r in exploration.tweets_per_country(spark, folder).collect()]
+    assert lines == expected and counts["tweets_per_country"] == len(expected)
+    cities = [r.value.split("\t")[0] for r in spark.read.text(f"{run}/top_words_per_city").collect()]
+    top5 = [r.place_name for r in exploration.tweets_per_city(spark, folder).limit(5).collect()]
+    assert cities == [c for c in top5 if c in cities]

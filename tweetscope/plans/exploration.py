@@ -156,78 +156,97 @@ def exploration_reports(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def country_code_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean coordinates per country code with more than ten rows, so localized names fall together."""
     return geo.country_code_centroids(read_tweets(spark, tables_dir))
 
 
 def country_name_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every country_name spelling per country code, most used first."""
     return geo.country_name_aliases(read_tweets(spark, tables_dir))
 
 
 def country_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per country name and local hour of day (rows with a known offset)."""
     return geo.country_hour_counts(read_tweets(spark, tables_dir))
 
 
 def city_peak_local_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busiest local hour of each US city, with the hour's and the city's rows."""
     return geo.city_peak_local_hour(read_tweets(spark, tables_dir))
 
 
 def country_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct posters and distinct country names per country code."""
     return geo.country_user_counts(read_tweets(spark, tables_dir))
 
 
 def approx_country_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and sketch-estimated distinct posters per country code."""
     return geo.approx_country_user_counts(read_tweets(spark, tables_dir))
 
 
 def country_bounding_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Independent coordinate extremes per country code."""
     return geo.country_bounding_boxes(read_tweets(spark, tables_dir))
 
 
 def country_text_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, mean UTF-16 text length and mean token count per country code."""
     return geo.country_text_stats(read_tweets(spark, tables_dir))
 
 
 def tweets_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct posters per language (null its own row), busiest first."""
     return geo.tweets_per_language(read_tweets(spark, tables_dir))
 
 
 def tweets_per_place_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct place names per (country code, place type)."""
     return geo.tweets_per_place_type(read_tweets(spark, tables_dir))
 
 
 def place_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog of places: rows, posters, first and last post time."""
     return geo.place_activity(read_tweets(spark, tables_dir))
 
 
 def top_cities_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five busiest city names of every country code."""
     return geo.top_cities_per_country(read_tweets(spark, tables_dir))
 
 
 def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten posters with most rows, with their country and place spread."""
     return geo.top_users(read_tweets(spark, tables_dir))
 
 
 def daily_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct posters per country code and UTC day."""
     return geo.daily_country_counts(read_tweets(spark, tables_dir))
 
 
 def place_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place names used in more than one country code or place type."""
     return geo.place_name_collisions(read_tweets(spark, tables_dir))
 
 
 def approx_corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus profile with sketch-based distinct counts."""
     return profile.approx_corpus_profile(read_tweets(spark, tables_dir))
 
 
 def text_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per text length in UTF-16 code units."""
     return profile.text_length_histogram(read_tweets(spark, tables_dir))
 
 
 def words_per_tweet_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per token count."""
     return profile.words_per_tweet_histogram(read_tweets(spark, tables_dir))
 
 
 def tweet_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each of nine data-quality checks."""
     return profile.tweet_quality_checks(read_tweets(spark, tables_dir))
 
 
@@ -239,28 +258,35 @@ def read_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every lower-cased token, unfiltered."""
     return words.word_frequencies(read_tweets(spark, tables_dir))
 
 
 def stop_word_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """US word occurrences removed by each distinct stop-word entry."""
     return words.stop_word_matches(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir))
 
 
 def country_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filtered word counts of every country code."""
     return words.country_word_counts(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir))
 
 
 def top_words_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten commonest filtered words of every country code."""
     return words.top_words_per_country(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir))
 
 
 def place_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filtered word counts of every place name."""
     return words.place_word_frequencies(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir))
 
 
 def top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty commonest hashtags with their rows."""
     return words.top_hashtags(read_tweets(spark, tables_dir))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate ten commonest US words from a fixed-size sketch."""
     return words.approx_top_words(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir))

@@ -71,6 +71,7 @@ def late_lines(valid: DataFrame) -> DataFrame:
 
 
 def late_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: valid lines, lines posted before its arrival hour, worst lateness."""
     return late_lines(valid_tweets(parse_lines(read_tweet_lines(spark, tables_dir))))
 
 
@@ -81,6 +82,7 @@ def dedupe_tweets(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def duplicate_tweet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of repeated deliveries with their number of copies."""
     return dedupe.duplicate_tweet_report(read_tweets(spark, tables_dir))
 
 
