@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force versions and laws
+"""Jobs without a SQL statement, checked against brute-force versions and laws
 on the shipped tables (including the odd copy with nulls and repeats)."""
 
 import math

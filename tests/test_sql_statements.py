@@ -72,7 +72,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name, job, sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, tables, name, job, sql):
+def test_job_matches_sql_statement(spark, tables, name, job, sql):
     folder, con = tables
     df = job(spark, folder)
     got = _rows(tuple(r) for r in df.collect())

@@ -1,7 +1,7 @@
 """The token, length, case and hour rules written as portable SQL.
 
 These are the SQL forms (DuckDB dialect) of ``tweetscope.functions``. The
-reference queries kept next to each operator are built from them, so a query
+SQL statements kept next to each operator are built from them, so a query
 and its SQL statement share one definition of every rule.
 """
 

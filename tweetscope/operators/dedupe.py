@@ -54,7 +54,7 @@ def merge_tweets(target: DataFrame, source: DataFrame, target_is_distinct: bool
     return base.unionByName(new_rows(source, base))
 
 
-# Reference SQL (DuckDB dialect): what the copy report and the
+# SQL statements (DuckDB dialect): what the copy report and the
 # de-duplicated table hold.
 DUPLICATE_TWEET_REPORT_SQL = """
 SELECT *, count(*) AS copies FROM geotweets GROUP BY ALL HAVING count(*) > 1

@@ -229,7 +229,7 @@ def place_name_collisions(tweets: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# SQL statements (DuckDB dialect, tables as views under their names) stating
 # what each query returns; tests compare the Spark jobs with them.
 ROWS_PER_COUNTRY_CODE_SQL = """
 SELECT country_code, count(*) AS tweet_count FROM geotweets GROUP BY 1

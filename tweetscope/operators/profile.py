@@ -156,7 +156,7 @@ def tweet_quality_checks(tweets: DataFrame) -> DataFrame:
     return per_row.unionByName(copies)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# SQL statements (DuckDB dialect, tables as views under their names) stating
 # what each statistic query returns; tests compare the Spark jobs with them.
 CORPUS_PROFILE_SQL = f"""
 SELECT count(*) AS tweet_count,

@@ -154,7 +154,7 @@ def approx_top_words(tweets: DataFrame, stop_words: DataFrame, country_code: str
 
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# SQL statements (DuckDB dialect, tables as views under their names) stating
 # what each query returns; tests compare the Spark jobs with them.
 COUNTRY_WORD_COUNTS_SQL = f"""
 SELECT country_code, word, count(*) AS frequency
