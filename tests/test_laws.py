@@ -175,3 +175,48 @@ def test_place_agreement_counts(spark):
                                   "k int, place_name string, country_code string")
     got = {r.country_code: tuple(r)[1:] for r in bayes.place_agreement(preds, texts, ("k",)).collect()}
     assert got == {"X": (2, 2, 1, 2, 0.5), "Y": (2, 1, 0, 0, 0.0)}
+
+
+def test_profile_report_lines_equal_profile_values(spark, tables):
+    from tweetscope.functions.format import format_java_double
+    from tweetscope.plans import exploration
+
+    p = exploration.corpus_profile(spark, tables).collect()[0]
+    expected = [str(v) if isinstance(v, int) else format_java_double(v) for v in p]
+    lines = [r.line for r in exploration.profile_report(spark, tables).collect()]
+    assert lines == expected
+
+
+def test_city_words_report_lines(spark, tables):
+    from tweetscope.plans import exploration
+
+    ranked = exploration.top_words_per_city(spark, tables).collect()
+    expected = {}
+    for r in sorted(ranked, key=lambda r: (r.city_rank, r.word_rank)):
+        expected.setdefault(r.city_rank, [r.place_name]).extend([r.word, str(r.frequency)])
+    got = {r.city_rank: r.line for r in exploration.city_words_report(spark, tables).collect()}
+    assert got == {k: "\t".join(v) for k, v in expected.items()}
+
+
+def test_fold_order_line_lists_the_single_text_winners(spark, tables):
+    from tweetscope.functions.format import format_java_double
+
+    winners = classify.classify_text(spark, tables).collect()
+    got = classify.classify_text_fold_order(spark, tables).collect()
+    if not winners:
+        assert got == []
+    else:
+        (row,) = got
+        names = sorted(r.place_name for r in winners)
+        assert row.line == "\t".join(names) + "\t" + format_java_double(max(r.score for r in winners))
+
+
+def test_streaming_hourly_counts_equal_batch_counts(spark, tables):
+    from tweetscope.functions.time import hour_window_start
+
+    got = {(r.country_code, r.window_start): (r.tweet_count, r.user_count)
+           for r in streaming.streaming_hourly_country_counts(spark, tables).collect()}
+    t = read_tweets(spark, tables)
+    batch = t.groupBy("country_code", hour_window_start("utc_time").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("username").alias("u"))
+    assert got == {(r.country_code, r.w): (r.n, r.u) for r in batch.collect()}
