@@ -220,3 +220,12 @@ def test_streaming_hourly_counts_equal_batch_counts(spark, tables):
     batch = t.groupBy("country_code", hour_window_start("utc_time").alias("w")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("username").alias("u"))
     assert got == {(r.country_code, r.w): (r.n, r.u) for r in batch.collect()}
+
+
+def test_scoring_without_vocabulary_broadcast_gives_same_winners(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.01"
+    restricted = sorted(tuple(r) for r in classify.classify_batch(spark, folder).collect())
+    monkeypatch.setattr(classify, "fits_broadcast", lambda df, *a, **k: False)
+    full = sorted(tuple(r) for r in classify.classify_batch(spark, folder).collect())
+    assert [r[:3] for r in full] == [r[:3] for r in restricted]
+    assert all(math.isclose(a[3], b[3], rel_tol=1e-12) for a, b in zip(full, restricted))

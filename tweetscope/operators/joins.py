@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def fits_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(small)`` if it has at most ``max_rows`` rows, else ``small``.
 
@@ -16,6 +21,6 @@ def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     left to the planner, which shuffles both sides (and adaptive execution may
     still pick a broadcast from runtime sizes).
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
+    if fits_broadcast(small, max_rows):
         return F.broadcast(small)
     return small
