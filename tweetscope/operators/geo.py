@@ -57,14 +57,19 @@ def _hour_counts(tweets: DataFrame, key: str) -> DataFrame:
 
 
 def _peak(hour_counts: DataFrame, key: str, with_total: bool = False) -> DataFrame:
-    # Arg-max as an ordinary aggregate: the smallest (-count, hour) pair is the
-    # busiest hour with ties to the earliest. No window, no sort of the group.
-    best = F.min(F.struct((-F.col("tweet_count")).alias("neg"), F.col("hour").alias("hour")))
-    aggs = [best.alias("_best")]
+    # Arg-max as an ordinary hash aggregate: count * 24 + (23 - hour) is
+    # largest for the busiest hour, ties going to the earliest, and both
+    # parts decode exactly. No window and no sort of the group.
+    code = F.col("tweet_count") * 24 + (F.lit(23) - F.col("hour"))
+    aggs = [F.max(code).alias("_best")]
     if with_total:
         aggs.append(F.sum("tweet_count").alias("total_count"))
     out = hour_counts.groupBy(key).agg(*aggs)
-    cols = [key, F.col("_best.hour").alias("hour"), (-F.col("_best.neg")).alias("tweet_count")]
+    cols = [
+        key,
+        (F.lit(23) - F.pmod(F.col("_best"), F.lit(24))).cast("int").alias("hour"),
+        F.floor(F.col("_best") / 24).cast("bigint").alias("tweet_count"),
+    ]
     if with_total:
         cols.append(F.col("total_count").cast("bigint").alias("total_count"))
     return out.select(*cols)
