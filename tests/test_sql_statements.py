@@ -6,7 +6,8 @@ import duckdb
 import pytest
 
 from tweetscope.operators import bayes, dedupe, geo, profile, words
-from tweetscope.plans import classify, exploration
+from tweetscope.plans import classify, exploration, ingest
+from tweetscope.streaming import jobs as streaming
 
 CASES = [
     ("corpus_profile", exploration.corpus_profile, profile.CORPUS_PROFILE_SQL),
@@ -47,6 +48,14 @@ CASES = [
     ("classify_batch", classify.classify_batch, bayes.CLASSIFY_BATCH_SQL),
     ("classify_text", classify.classify_text, bayes.CLASSIFY_TEXT_SQL),
     ("query_word_coverage", classify.query_word_coverage, bayes.QUERY_WORD_COVERAGE_SQL),
+    ("ingest_tweet_lines", ingest.ingest_tweet_lines, ingest.INGEST_TWEET_LINES_SQL),
+    ("stream_ingest_tweet_lines", streaming.stream_ingest_tweet_lines, ingest.INGEST_TWEET_LINES_SQL),
+    ("rejected_lines", ingest.rejected_lines, ingest.QUARANTINE_SQL),
+    ("late_lines_per_file", ingest.late_lines_per_file, ingest.LATE_LINES_PER_FILE_SQL),
+    ("incremental_tweets_per_country", ingest.incremental_tweets_per_country,
+     ingest.INCREMENTAL_TWEETS_PER_COUNTRY_SQL),
+    ("merge_tweet_lines", ingest.merge_tweet_lines, ingest.MERGE_TWEET_LINES_SQL),
+    ("update_place_model", classify.update_place_model, classify.UPDATE_PLACE_MODEL_SQL),
     ("duplicate_tweet_report", lambda s, d: dedupe.duplicate_tweet_report(s.read.parquet(f"{d}/geotweets.parquet")),
      dedupe.DUPLICATE_TWEET_REPORT_SQL),
 ]

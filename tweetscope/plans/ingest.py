@@ -19,7 +19,16 @@ from tweetscope.sources.store import (
     write_parquet,
 )
 from tweetscope.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA, read_tweet_lines, read_tweets
-from tweetscope.sources.tsv import parse_lines, read_tweet_tsv, rejected, tweet_tsv_lines, valid_tweets, write_text_lines
+from tweetscope.sources.tsv import (
+    REJECTED_LINES_SQL,
+    VALID_LINES_SQL,
+    parse_lines,
+    read_tweet_tsv,
+    rejected,
+    tweet_tsv_lines,
+    valid_tweets,
+    write_text_lines,
+)
 
 # Rows per written file when a partitioned table is stored; a country larger
 # than this is spread over several writer tasks instead of one.
@@ -208,3 +217,35 @@ def incremental_tweets_per_country(spark: SparkSession, tables_dir: str, out_dir
     root = new_run_dir(spark, "incremental_tweets_per_country", out_dir)
     result = update_country_counts(spark, root, read_tweet_lines(spark, tables_dir))
     return result.orderBy(F.desc("tweet_count"), F.asc("country_name"))
+
+
+# SQL statements (DuckDB dialect, tables as views under their names) of what
+# the ingest jobs return, built on the statement of the line rules.
+INGEST_TWEET_LINES_SQL = VALID_LINES_SQL
+
+QUARANTINE_SQL = REJECTED_LINES_SQL
+
+LATE_LINES_PER_FILE_SQL = f"""
+WITH v AS ({VALID_LINES_SQL}),
+t AS (
+  SELECT file_name, utc_time,
+         date_diff('day', DATE '1970-01-01',
+                   CAST(strptime(regexp_extract(file_name, '(\\d{{8}})-(\\d{{2}})\\.tsv$', 1), '%Y%m%d') AS DATE))
+           * 86400000
+         + CAST(regexp_extract(file_name, '(\\d{{8}})-(\\d{{2}})\\.tsv$', 2) AS BIGINT) * 3600000 AS start
+  FROM v)
+SELECT file_name, count(*) AS valid_lines, count(*) FILTER (WHERE utc_time < start) AS late_lines,
+       max(start - utc_time) FILTER (WHERE utc_time < start) AS max_lateness_ms
+FROM t GROUP BY 1
+"""
+
+INCREMENTAL_TWEETS_PER_COUNTRY_SQL = f"""
+SELECT country_name, count(*) AS tweet_count FROM ({VALID_LINES_SQL}) GROUP BY 1
+"""
+
+MERGE_TWEET_LINES_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT {', '.join(TWEET_COLUMNS)} FROM geotweets
+  UNION ALL
+  SELECT {', '.join(TWEET_COLUMNS)} FROM ({VALID_LINES_SQL}))
+"""

@@ -127,3 +127,57 @@ def read_tweet_tsv(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).select(F.col("value").alias("line"))
     parsed = parse_lines(lines)
     return parsed.where(F.col("reason").isNull()).select(*TWEET_COLUMNS)
+
+
+# SQL statements (DuckDB dialect, tables as views under their names) of the
+# line rules above: every delivered line with its reason and typed fields.
+def _sql_int_ok(field: str, type_name: str, allow_empty: bool) -> str:
+    v = f"trim({field}, ' ')"
+    ok = f"(regexp_full_match({v}, '{INTEGER_PATTERN[1:-1]}') AND TRY_CAST({v} AS {type_name}) IS NOT NULL)"
+    return f"({ok} OR {v} = '')" if allow_empty else ok
+
+
+def _sql_double_ok(field: str) -> str:
+    v = f"trim({field}, ' ')"
+    return (f"(regexp_full_match({v}, '{DECIMAL_PATTERN[1:-1]}') "
+            f"AND coalesce(isfinite(TRY_CAST({v} AS DOUBLE)), false))")
+
+
+def _sql_typed(i: int, name: str) -> str:
+    f = f"f[{i + 1}]"
+    v = f"trim({f}, ' ')"
+    if i == 0:
+        return f"TRY_CAST({v} AS BIGINT) AS {name}"
+    if i in (8, 9):
+        return f"CASE WHEN {v} = '' THEN NULL ELSE TRY_CAST({v} AS INTEGER) END AS {name}"
+    if i in (11, 12):
+        return f"TRY_CAST({v} AS DOUBLE) AS {name}"
+    return f"{f} AS {name}"
+
+
+PARSED_LINES_SQL = f"""
+WITH c AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS clean
+  FROM tweet_lines),
+s AS (SELECT *, string_split(clean, chr(9)) AS f FROM c),
+r AS (
+  SELECT *, CASE
+      WHEN rtrim(clean, ' ') = '' THEN 'blank'
+      WHEN len(f) < 13 THEN 'too_few_fields'
+      WHEN NOT ({_sql_int_ok('f[1]', 'BIGINT', False)} AND {_sql_int_ok('f[9]', 'INTEGER', True)}
+                AND {_sql_int_ok('f[10]', 'INTEGER', True)} AND {_sql_double_ok('f[12]')}
+                AND {_sql_double_ok('f[13]')}) THEN 'bad_number'
+    END AS reason
+  FROM s)
+SELECT file_name, line_no, line, reason, {', '.join(_sql_typed(i, n) for i, n in enumerate(TWEET_COLUMNS))}
+FROM r
+"""
+
+VALID_LINES_SQL = f"""
+SELECT file_name, line_no, {', '.join(TWEET_COLUMNS)} FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+REJECTED_LINES_SQL = f"""
+SELECT file_name, line_no, line, reason FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
