@@ -126,17 +126,19 @@ QUALITY_CHECKS = [
 def tweet_quality_checks(tweets: DataFrame) -> DataFrame:
     """Rows failing each data-quality check, one row per check (all nine).
 
-    The row checks are conditional counts of one scan. ``repeated_rows`` is
-    rows minus distinct rows; the distinct count groups on all 13 columns,
-    which shuffles by a hash of the whole row, so a hot key cannot pile
+    One scan: rows are grouped on all 13 columns (which ``repeated_rows``
+    needs anyway; map-side partial aggregation already folds copies within a
+    task), and every row check is then a sum of group sizes over the groups
+    that fail it. The grouping hashes whole rows, so a hot key cannot pile
     up in one task unless the rows are exact copies.
     """
+    groups = tweets.groupBy(*TWEET_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     text = F.col("tweet_text")
 
     def n(cond: Column) -> Column:
-        return F.count(F.when(cond, F.lit(1)))
+        return F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0)).cast("bigint")
 
-    row_checks = tweets.agg(
+    checks = groups.agg(
         n(F.col("language").isNull()).alias("null_language"),
         n(F.col("timezone_offset").isNull()).alias("null_timezone_offset"),
         n(text == F.lit("")).alias("empty_text"),
@@ -145,15 +147,10 @@ def tweet_quality_checks(tweets: DataFrame) -> DataFrame:
         n((F.col("latitude") == 0) & (F.col("longitude") == 0)).alias("null_island"),
         n(F.abs(F.col("latitude")) > 90).alias("latitude_out_of_range"),
         n(F.abs(F.col("longitude")) > 180).alias("longitude_out_of_range"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"),
     )
-    row_names = QUALITY_CHECKS[:-1]
-    stack = ", ".join(f"'{c}', cast(`{c}` as bigint)" for c in row_names)
-    per_row = row_checks.select(F.expr(f"stack({len(row_names)}, {stack}) as (check, failing)"))
-    copies = tweets.groupBy(*TWEET_COLUMNS).agg((F.count(F.lit(1)) - 1).alias("extra")).agg(
-        F.lit("repeated_rows").alias("check"),
-        F.coalesce(F.sum("extra"), F.lit(0)).cast("bigint").alias("failing"),
-    )
-    return per_row.unionByName(copies)
+    stack = ", ".join(f"'{c}', `{c}`" for c in QUALITY_CHECKS)
+    return checks.select(F.expr(f"stack({len(QUALITY_CHECKS)}, {stack}) as (check, failing)"))
 
 
 # SQL statements (DuckDB dialect, tables as views under their names) stating
