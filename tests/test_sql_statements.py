@@ -56,6 +56,7 @@ CASES = [
      ingest.INCREMENTAL_TWEETS_PER_COUNTRY_SQL),
     ("merge_tweet_lines", ingest.merge_tweet_lines, ingest.MERGE_TWEET_LINES_SQL),
     ("update_place_model", classify.update_place_model, classify.UPDATE_PLACE_MODEL_SQL),
+    ("classify_new_tweets", classify.classify_new_tweets, classify.CLASSIFY_NEW_TWEETS_SQL),
     ("duplicate_tweet_report", lambda s, d: dedupe.duplicate_tweet_report(s.read.parquet(f"{d}/geotweets.parquet")),
      dedupe.DUPLICATE_TWEET_REPORT_SQL),
 ]
