@@ -57,6 +57,10 @@ CASES = [
     ("merge_tweet_lines", ingest.merge_tweet_lines, ingest.MERGE_TWEET_LINES_SQL),
     ("update_place_model", classify.update_place_model, classify.UPDATE_PLACE_MODEL_SQL),
     ("classify_new_tweets", classify.classify_new_tweets, classify.CLASSIFY_NEW_TWEETS_SQL),
+    ("new_tweets_place_agreement", classify.new_tweets_place_agreement, classify.NEW_TWEETS_PLACE_AGREEMENT_SQL),
+    ("city_words_report", exploration.city_words_report, words.CITY_WORDS_REPORT_SQL),
+    ("exploration_reports", exploration.exploration_reports, exploration.EXPLORATION_REPORTS_SQL),
+    ("tsv_roundtrip", ingest.tsv_roundtrip, ingest.TSV_ROUNDTRIP_SQL),
     ("duplicate_tweet_report", lambda s, d: dedupe.duplicate_tweet_report(s.read.parquet(f"{d}/geotweets.parquet")),
      dedupe.DUPLICATE_TWEET_REPORT_SQL),
 ]

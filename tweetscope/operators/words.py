@@ -223,3 +223,9 @@ FROM c ORDER BY frequency DESC, hashtag LIMIT 20
 READ_STOP_WORDS_SQL = """
 SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL
 """
+
+CITY_WORDS_REPORT_SQL = f"""
+SELECT city_rank, place_name || chr(9) || string_agg(word || chr(9) || CAST(frequency AS VARCHAR), chr(9)
+                                                      ORDER BY word_rank) AS line
+FROM ({TOP_WORDS_PER_CITY_SQL}) GROUP BY city_rank, place_name
+"""

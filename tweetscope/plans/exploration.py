@@ -290,3 +290,15 @@ def top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate ten commonest US words from a fixed-size sketch."""
     return words.approx_top_words(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir))
+
+
+# SQL statement (DuckDB dialect) of the line counts of the seven reports.
+EXPLORATION_REPORTS_SQL = f"""
+SELECT 'corpus_profile' AS report, CAST(11 AS BIGINT) AS lines
+UNION ALL SELECT 'tweets_per_country', count(*) FROM ({geo.TWEETS_PER_COUNTRY_SQL})
+UNION ALL SELECT 'country_centroids', count(*) FROM ({geo.COUNTRY_CENTROIDS_SQL})
+UNION ALL SELECT 'peak_local_hour', count(*) FROM ({geo.PEAK_LOCAL_HOUR_SQL})
+UNION ALL SELECT 'tweets_per_city', count(*) FROM ({geo.TWEETS_PER_CITY_SQL})
+UNION ALL SELECT 'top_words', count(*) FROM ({words.TOP_WORDS_SQL})
+UNION ALL SELECT 'top_words_per_city', count(*) FROM ({words.CITY_WORDS_REPORT_SQL})
+"""

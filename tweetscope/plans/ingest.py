@@ -249,3 +249,8 @@ SELECT DISTINCT * FROM (
   UNION ALL
   SELECT {', '.join(TWEET_COLUMNS)} FROM ({VALID_LINES_SQL}))
 """
+
+TSV_ROUNDTRIP_SQL = f"""
+SELECT {', '.join("coalesce(language, '') AS language" if c == "language" else c for c in TWEET_COLUMNS)}
+FROM geotweets
+"""
