@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from tweetscope.operators import bayes, dedupe, geo, profile, words
+from tweetscope.operators import bayes, dedupe, geo, profile, reports, words
 from tweetscope.plans import classify, exploration, ingest
 from tweetscope.streaming import jobs as streaming
 
@@ -61,6 +61,10 @@ CASES = [
     ("city_words_report", exploration.city_words_report, words.CITY_WORDS_REPORT_SQL),
     ("exploration_reports", exploration.exploration_reports, exploration.EXPLORATION_REPORTS_SQL),
     ("tsv_roundtrip", ingest.tsv_roundtrip, ingest.TSV_ROUNDTRIP_SQL),
+    ("profile_report", exploration.profile_report, reports.PROFILE_REPORT_SQL),
+    ("prediction_report", classify.prediction_report, reports.PREDICTION_REPORT_SQL),
+    ("streaming_hourly_country_counts", streaming.streaming_hourly_country_counts,
+     streaming.HOURLY_COUNTRY_COUNTS_SQL),
     ("duplicate_tweet_report", lambda s, d: dedupe.duplicate_tweet_report(s.read.parquet(f"{d}/geotweets.parquet")),
      dedupe.DUPLICATE_TWEET_REPORT_SQL),
 ]

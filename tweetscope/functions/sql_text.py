@@ -39,3 +39,36 @@ def filtered_words_sql(table: str, keys: str = "", where: str = "TRUE", min_leng
   WHERE {utf16_length_sql('tok')} >= {min_length}
 ) AS fw
 WHERE fw.word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)"""
+
+
+def java_double_text_sql(x: str) -> str:
+    """JVM layout of a double with the shortest digits that read back (see
+    ``functions.format``): the first ``%.Ne`` precision that round-trips,
+    laid out as a plain decimal in [0.001, 10^7) and as ``d.dddE<n>`` outside."""
+    sci = (
+        f"list_filter(list_transform(range(0, 17), lambda p: printf('%.' || p || 'e', CAST({x} AS DOUBLE))), "
+        f"lambda c: CAST(c AS DOUBLE) = CAST({x} AS DOUBLE))[1]"
+    )
+    pattern = r"'^(-?)([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$'"
+    sign = f"regexp_extract({sci}, {pattern}, 1)"
+    lead = f"regexp_extract({sci}, {pattern}, 2)"
+    frac = f"regexp_extract({sci}, {pattern}, 3)"
+    exp = f"CAST(regexp_extract({sci}, {pattern}, 4) AS INTEGER)"
+    digits = f"({lead} || {frac})"
+    point = f"({exp} + 1)"
+    n = f"length({digits})"
+    plain = (
+        f"CASE WHEN {point} <= 0 THEN '0.' || repeat('0', -{point}) || {digits} "
+        f"WHEN {point} >= {n} THEN {digits} || repeat('0', {point} - {n}) || '.0' "
+        f"ELSE substr({digits}, 1, {point}) || '.' || substr({digits}, {point} + 1) END"
+    )
+    scientific = f"{lead} || '.' || CASE WHEN {frac} = '' THEN '0' ELSE {frac} END || 'E' || CAST({exp} AS VARCHAR)"
+    return (
+        f"(CASE WHEN {x} IS NULL THEN NULL "
+        f"WHEN isnan(CAST({x} AS DOUBLE)) THEN 'NaN' "
+        f"WHEN CAST({x} AS DOUBLE) = 'infinity'::DOUBLE THEN 'Infinity' "
+        f"WHEN CAST({x} AS DOUBLE) = '-infinity'::DOUBLE THEN '-Infinity' "
+        f"WHEN CAST({x} AS DOUBLE) = 0 THEN {sign} || '0.0' "
+        f"WHEN abs(CAST({x} AS DOUBLE)) >= 0.001 AND abs(CAST({x} AS DOUBLE)) < 10000000 THEN {sign} || ({plain}) "
+        f"ELSE {sign} || ({scientific}) END)"
+    )
