@@ -131,3 +131,18 @@ def test_exploration_reports_write_seven_files(spark, data_dir, scratch):
     cities = [r.value.split("\t")[0] for r in spark.read.text(f"{run}/top_words_per_city").collect()]
     top5 = [r.place_name for r in exploration.tweets_per_city(spark, folder).limit(5).collect()]
     assert cities == [c for c in top5 if c in cities]
+
+
+def test_latest_run_finds_the_newest_written_report(spark, data_dir, scratch):
+    from tweetscope.plans import exploration
+    from tweetscope.sources.store import latest_run
+
+    folder = f"{data_dir}/sf0.001"
+    assert latest_run(spark, "tweets_per_country", root=scratch) is None
+    exploration.tweets_per_country(spark, folder, out_dir=scratch)
+    first = latest_run(spark, "tweets_per_country", root=scratch)
+    exploration.tweets_per_country(spark, folder, out_dir=scratch)
+    second = latest_run(spark, "tweets_per_country", root=scratch)
+    assert first and second and second > first
+    lines = spark.read.text(f"{second}/report").count()
+    assert lines == exploration.tweets_per_country(spark, folder).count()

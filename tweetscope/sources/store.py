@@ -39,9 +39,8 @@ def output_root(spark: SparkSession) -> str:
         return ckpt.rstrip("/") + "/tweetscope"
     master = spark.sparkContext.master
     if master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="tweetscope-")
-        spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
-        return folder
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tweetscope-") + "/checkpoints")
+        return _checkpoint_dir(spark).rstrip("/") + "/tweetscope"
     raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder every executor can reach")
 
 
@@ -51,6 +50,15 @@ def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or output_root(spark)).rstrip('/')}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def latest_run(spark: SparkSession, name: str, part: str = "result", root: str | None = None) -> str | None:
+    """Newest run folder of job ``name`` whose ``part`` was completely written."""
+    base = f"{(root or output_root(spark)).rstrip('/')}/{name}"
+    for run in sorted((r for r in list_subdirs(spark, base) if r.startswith("run-")), reverse=True):
+        if path_exists(spark, f"{base}/{run}/{part}/_SUCCESS"):
+            return f"{base}/{run}"
+    return None
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
