@@ -42,3 +42,63 @@ def test_local_hour_matches_python(spark, pairs):
     got = [r.h for r in df.select(local_hour("ms", "off").alias("h")).collect()]
     epoch = dt.datetime(1970, 1, 1)
     assert got == [(epoch + dt.timedelta(milliseconds=ms, seconds=off)).hour for ms, off in pairs]
+
+
+def brute_winners(training, texts):
+    """Plain-Python statement of the place rule: {query: {place: log_score}}."""
+    import math
+
+    size = {}
+    docs = {}
+    for place, text in training:
+        size[place] = size.get(place, 0) + 1
+        for w in set(java_split(text.lower())):
+            docs[(place, w)] = docs.get((place, w), 0) + 1
+    total = len(training)
+    pooled = {}
+    for qid, text in texts:
+        pooled.setdefault(qid, []).extend(java_split(text.lower()))
+    out = {}
+    for qid, toks in pooled.items():
+        if not toks:
+            continue
+        m = {}
+        for w in toks:
+            m[w] = m.get(w, 0) + 1
+        n = len(toks)
+        scores = {}
+        for place, tc in size.items():
+            if all((place, w) in docs for w in m):
+                scores[place] = sum(k * math.log(docs[(place, w)]) for w, k in m.items()) - math.log(total) - (n - 1) * math.log(tc)
+        if scores:
+            best = max(scores.values())
+            out[qid] = {p: s for p, s in scores.items() if s >= best - 1e-9}
+    return out
+
+
+WORDS = ["a", "b", "c", "", "A", "b  c"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["P", "Q", "R"]), st.lists(st.sampled_from(WORDS), max_size=4).map(" ".join)),
+             min_size=1, max_size=12),
+    st.lists(st.tuples(st.integers(1, 4), st.lists(st.sampled_from(WORDS), max_size=3).map(" ".join)),
+             min_size=1, max_size=6),
+)
+def test_classifier_matches_brute_force(spark, training, texts):
+    import math
+
+    from tweetscope.operators import bayes
+
+    t = spark.createDataFrame(training, "place_name string, tweet_text string")
+    q = spark.createDataFrame([(qid, i, text) for i, (qid, text) in enumerate(texts)],
+                              "query_id bigint, line_no int, text string")
+    got = {}
+    for r in bayes.classify_batch(t, q).collect():
+        got.setdefault(r.query_id, {})[r.place_name] = r.log_score
+    expected = brute_winners(training, texts)
+    assert got.keys() == expected.keys()
+    for qid in got:
+        assert got[qid].keys() == expected[qid].keys()
+        assert all(math.isclose(got[qid][p], expected[qid][p], rel_tol=1e-9, abs_tol=1e-9) for p in got[qid])
