@@ -146,3 +146,16 @@ def test_latest_run_finds_the_newest_written_report(spark, data_dir, scratch):
     assert first and second and second > first
     lines = spark.read.text(f"{second}/report").count()
     assert lines == exploration.tweets_per_country(spark, folder).count()
+
+
+def test_command_line_report(spark, data_dir, scratch, capsys):
+    from tweetscope.__main__ import main
+    from tweetscope.sources.store import latest_run
+
+    previous = spark.conf.get("spark.tweetscope.outputDir")
+    try:
+        main(["report", "tweets_per_city", "--tables", f"{data_dir}/sf0.001", "--out", scratch])
+    finally:
+        spark.conf.set("spark.tweetscope.outputDir", previous)
+    assert "place_name" in capsys.readouterr().out
+    assert latest_run(spark, "tweets_per_city", root=scratch) is not None
