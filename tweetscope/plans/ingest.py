@@ -138,20 +138,22 @@ def merge_tweet_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
 def partition_by_country(tweets: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``tweets`` partitioned by country_code, spreading big countries.
 
-    Rows are shuffled by (country_code, bucket), where a country gets one
-    bucket per ``rows_per_file`` rows, so a country holding half the table
-    is written by many tasks while a small one stays in one file.
+    A country gets one bucket per ``rows_per_file`` rows, and rows are
+    shuffled by (country_code, bucket) into as many tasks as there are
+    buckets in all, so a country holding half the table is written by many
+    tasks while a small one stays in one file. The task count is fixed
+    explicitly so adaptive execution does not merge the buckets back.
     """
     sizes = tweets.groupBy("country_code").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_buckets")
     )
     # One row per country code: a bounded side, checked before broadcasting.
-    bucketed = tweets.join(bounded_broadcast(sizes), tweets["country_code"].eqNullSafe(sizes["country_code"])).drop(
-        sizes["country_code"]
-    )
+    small = bounded_broadcast(sizes)
+    total = sizes.agg(F.sum("_buckets")).first()[0] or 1
+    bucketed = tweets.join(small, tweets["country_code"].eqNullSafe(small["country_code"])).drop(small["country_code"])
     bucket = F.pmod(F.xxhash64(*TWEET_COLUMNS), F.col("_buckets"))
     (
-        bucketed.repartition("country_code", bucket)
+        bucketed.repartition(int(total), "country_code", bucket)
         .drop("_buckets")
         .select(*TWEET_COLUMNS)
         .write.mode("errorifexists")
