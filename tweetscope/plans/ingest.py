@@ -184,17 +184,23 @@ def update_country_counts(spark: SparkSession, root: str, lines: DataFrame) -> D
     """Add the valid lines of not yet processed files to the stored counts.
 
     Each committed version under ``root`` holds ``counts`` (country_name,
-    tweet_count) and ``files`` (processed file names); counts and the file
-    list are committed together, so a restart neither skips nor recounts a
-    file. Returns the stored counts after the update.
+    tweet_count; one row per country, rewritten each update) and ``files``
+    (the file names that version processed; the processed set is the union
+    over versions, so it is only ever appended to). Counts and file names
+    are committed together, so a restart neither skips nor recounts a file.
+    Returns the stored counts after the update.
     """
     current = latest_version(spark, root)
     if current is None:
         counts = spark.createDataFrame([], "country_name string, tweet_count bigint")
-        files = spark.createDataFrame([], "file_name string")
     else:
         counts = spark.read.parquet(f"{current}/counts")
-        files = spark.read.parquet(f"{current}/files")
+    done = [f"{root.rstrip('/')}/{v}/files" for v in committed_versions(spark, root)]
+    files = (
+        spark.read.schema("file_name string").parquet(*done)
+        if done
+        else spark.createDataFrame([], "file_name string")
+    )
     fresh = lines.join(files, "file_name", "left_anti")
     if fresh.limit(1).count() == 0:
         return counts
@@ -205,7 +211,7 @@ def update_country_counts(spark: SparkSession, root: str, lines: DataFrame) -> D
     )
     version = next_version_dir(spark, root)
     out = write_parquet(merged, f"{version}/counts")
-    write_parquet(files.unionByName(fresh.select("file_name").distinct()), f"{version}/files")
+    write_parquet(fresh.select("file_name").distinct(), f"{version}/files")
     commit_version(spark, version)
     return out
 
