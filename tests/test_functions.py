@@ -91,3 +91,17 @@ def test_no_python_in_report_plans(spark):
     t = spark.createDataFrame([tweet("a b")], TWEET_DDL)
     plan = reports.profile_report(profile.corpus_profile(t))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_double_text_round_trips_for_huge_values(spark):
+    import random
+
+    from tweetscope.functions.format import java_double_text
+
+    rng = random.Random(9)
+    values = [rng.uniform(-1, 1) * 10 ** rng.randint(16, 300) for _ in range(500)] + [1.7976931348623157e308]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    for r in df.select("d", java_double_text("d").alias("s")).collect():
+        assert float(r.s) == r.d
+        mantissa = r.s.split("E")[0].lstrip("-")
+        assert "E" in r.s and len(mantissa.replace(".", "").rstrip("0")) <= 17

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetscope.functions.format import tab_line
+from tweetscope.functions.format import java_double_text, tab_line
 from tweetscope.sources.tables import TWEET_COLUMNS, TWEET_FIELDS
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -97,10 +97,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def tweet_tsv_lines(tweets: DataFrame) -> DataFrame:
     """One TSV line per message: 13 fields joined by tabs, nulls as empty fields.
 
-    Doubles use Spark's text form of a double, which reads back to the same
-    value; strings are written verbatim.
+    Doubles are written as the shortest decimal that reads back to the same
+    value (JVM layout); strings are written verbatim.
     """
-    return tweets.select(tab_line(*TWEET_COLUMNS).alias("value"))
+    fields = [java_double_text(c) if c in ("latitude", "longitude") else F.col(c) for c in TWEET_COLUMNS]
+    return tweets.select(tab_line(*fields).alias("value"))
 
 
 def write_text_lines(lines: DataFrame, path: str, order_by: tuple = (), single_file: bool = True,
