@@ -229,3 +229,16 @@ def test_scoring_without_vocabulary_broadcast_gives_same_winners(spark, data_dir
     full = sorted(tuple(r) for r in classify.classify_batch(spark, folder).collect())
     assert [r[:3] for r in full] == [r[:3] for r in restricted]
     assert all(math.isclose(a[3], b[3], rel_tol=1e-12) for a, b in zip(full, restricted))
+
+
+def test_approximate_posters_per_country_within_bounds(spark, tables):
+    from tweetscope.operators import geo as geo_ops
+
+    t = read_tweets(spark, tables)
+    exact = {r.country_code: (r.tweet_count, r.user_count) for r in geo_ops.country_user_counts(t).collect()}
+    approx = {r.country_code: (r.tweet_count, r.user_count) for r in geo_ops.approx_country_user_counts(t).collect()}
+    assert exact.keys() == approx.keys()
+    for code, (rows, users) in exact.items():
+        assert approx[code][0] == rows
+        estimate = approx[code][1]
+        assert estimate == users if users < 100 else abs(estimate - users) <= 0.05 * users
