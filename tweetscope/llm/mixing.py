@@ -93,7 +93,8 @@ def take_words(documents: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     clash = [c for c in documents.columns if c.lower() in ("size", "source_size", "target", "taken")]
     documents = documents.drop(*clash)
     keyed = _keyed(documents, seed)
-    ranges = stored(keyed.groupBy("source", "_range").agg(F.sum("size").alias("_words")), "mixing-ranges")
+    narrow = stored(keyed.select("source", "_range", "_key", "size"), "mixing-keys")
+    ranges = stored(narrow.groupBy("source", "_range").agg(F.sum("size").alias("_words")), "mixing-ranges")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("_words").alias("source_size")),
                              weights, max_epochs, share)
     whole = F.round("target").cast("long")
@@ -116,7 +117,7 @@ def take_words(documents: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     crossing = stored(crossed(of_source(ranges, plan), "_range").select(
         "source", F.col("_range").alias("_crossed"), "_left"), "mixing-crossing")
     inside = (
-        of_source(keyed.select("source", "_range", "_key", "size"), crossing).where("_range = _crossed")
+        of_source(narrow, crossing).where("_range = _crossed")
         .groupBy("source", "_key", "_left").agg(F.sum("size").alias("_words"))
     )
     last = crossed(inside, "_key").select("source", F.col("_key").alias("_last"), (F.col("_left") / F.col("_words")).alias("_part"))
