@@ -81,10 +81,10 @@ class ToxicityModel:
 class _Rows:
     """Sparse 0/1 (or difference) rows, as parallel arrays of row, column and value."""
 
-    def __init__(self, rows: list[dict[int, float]], width: int) -> None:
-        self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        self.column = np.array([c for r in rows for c in r], np.int64)
-        self.value = np.array([v for r in rows for v in r.values()], float)
+    def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]], width: int) -> None:
+        self.row = np.repeat(np.arange(len(rows)), [len(columns) for columns, _ in rows])
+        self.column = np.concatenate([columns for columns, _ in rows] or [np.empty(0, np.int32)])
+        self.value = np.concatenate([values for _, values in rows] or [np.empty(0, np.float32)])
         self.shape = (len(rows), width)
 
     def times(self, w: np.ndarray) -> np.ndarray:
@@ -105,10 +105,10 @@ def fit_toxicity(texts: list[str], labels: list[int], toxic_share: float = 0.5,
     of which ``toxic_share`` are toxic, whatever their share in training.
     """
     y = np.array(labels, float)
-    rows = [features(text) for text in texts]
+    # Feature sets are read again when needed: all at once they outgrow the texts many times.
     counts: dict[str, list[int]] = {}
-    for row, label in zip(rows, labels):
-        for f in row:
+    for text, label in zip(texts, labels):
+        for f in features(text):
             counts.setdefault(f, [0, 0])[label] += 1
     toxic, clean = max(y.sum(), 1), max(len(y) - y.sum(), 1)
     identity = {f for kind in terms for term in kind for f in features(term)}
@@ -119,13 +119,19 @@ def fit_toxicity(texts: list[str], labels: list[int], toxic_share: float = 0.5,
         return sum(counts[f]) >= support and abs(a - b) > 2 * spread
 
     names = sorted(f for f in counts if f in identity or tells(f))
+    del counts
     number = {f: i for i, f in enumerate(names)}
-    x = _Rows([{number[f]: 1.0 for f in row if f in number} for row in rows], len(names))
-    changes = []
-    for text, row in zip(texts, rows):
-        for other in swapped(text, terms):
-            changed = features(other)
-            changes.append({number[f]: float((f in row) - (f in changed)) for f in row ^ changed if f in number})
+
+    def as_row(present: set[str], absent: set[str]) -> tuple[np.ndarray, np.ndarray]:
+        up, down = (sorted(number[f] for f in side if f in number) for side in (present, absent))
+        return np.array(up + down, np.int32), np.repeat(np.float32([1, -1]), [len(up), len(down)])
+
+    rows, changes = [], []
+    for text in texts:
+        row = features(text)
+        rows.append(as_row(row, set()))
+        changes += [as_row(row - changed, changed - row) for changed in map(features, swapped(text, terms))]
+    x = _Rows(rows, len(names))
     d = _Rows(changes, len(names))
 
     w, look, bias, momentum = np.zeros(len(names)), np.zeros(len(names)), 0.0, 1.0
