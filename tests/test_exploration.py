@@ -159,3 +159,10 @@ def test_command_line_report(spark, data_dir, scratch, capsys):
         spark.conf.set("spark.tweetscope.outputDir", previous)
     assert "place_name" in capsys.readouterr().out
     assert latest_run(spark, "tweets_per_city", root=scratch) is not None
+
+
+def test_approximate_counts_are_exact_for_few_users(spark, make_tweets):
+    from tweetscope.operators import geo
+
+    rows = [tweet("x", user=u) for u in ["", "a", "b", "a", *(f"user{i}" for i in range(90))]]
+    assert geo.approx_country_user_counts(make_tweets(rows)).first().user_count == 93

@@ -38,14 +38,12 @@ def test_local_hour_ignores_session_zone(spark):
 
 
 def test_utc_day_and_hour_window(spark):
-    import datetime as dt
-
     df = spark.createDataFrame([(86_400_000 * 2 + 5_000_000,), (-1,)], "ms bigint")
     for zone in ("UTC", "Asia/Kolkata", "America/New_York"):
         spark.conf.set("spark.sql.session.timeZone", zone)
-        rows = df.select(utc_day("ms").alias("d"), hour_window_start("ms").alias("w")).collect()
+        rows = df.select(utc_day("ms").alias("d"), F.unix_millis(hour_window_start("ms")).alias("w")).collect()
         assert [str(r.d) for r in rows] == ["1970-01-03", "1969-12-31"]
-        assert [r.w for r in rows] == [dt.datetime(1970, 1, 3, 1), dt.datetime(1969, 12, 31, 23)]
+        assert [r.w for r in rows] == [86_400_000 * 2 + 3_600_000, -3_600_000]
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 

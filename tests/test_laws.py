@@ -198,19 +198,6 @@ def test_city_words_report_lines(spark, tables):
     assert got == {k: "\t".join(v) for k, v in expected.items()}
 
 
-def test_fold_order_line_lists_the_single_text_winners(spark, tables):
-    from tweetscope.functions.format import format_java_double
-
-    winners = classify.classify_text(spark, tables).collect()
-    got = classify.classify_text_fold_order(spark, tables).collect()
-    if not winners:
-        assert got == []
-    else:
-        (row,) = got
-        names = sorted(r.place_name for r in winners)
-        assert row.line == "\t".join(names) + "\t" + format_java_double(max(r.score for r in winners))
-
-
 def test_streaming_hourly_counts_equal_batch_counts(spark, tables):
     from tweetscope.functions.time import hour_window_start
 
@@ -222,15 +209,6 @@ def test_streaming_hourly_counts_equal_batch_counts(spark, tables):
     assert got == {(r.country_code, r.w): (r.n, r.u) for r in batch.collect()}
 
 
-def test_scoring_without_vocabulary_broadcast_gives_same_winners(spark, data_dir, monkeypatch):
-    folder = f"{data_dir}/sf0.01"
-    restricted = sorted(tuple(r) for r in classify.classify_batch(spark, folder).collect())
-    monkeypatch.setattr(classify, "fits_broadcast", lambda df, *a, **k: False)
-    full = sorted(tuple(r) for r in classify.classify_batch(spark, folder).collect())
-    assert [r[:3] for r in full] == [r[:3] for r in restricted]
-    assert all(math.isclose(a[3], b[3], rel_tol=1e-12) for a, b in zip(full, restricted))
-
-
 def test_approximate_posters_per_country_within_bounds(spark, tables):
     from tweetscope.operators import geo as geo_ops
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tweetscope.operators import bayes, reports
 from tweetscope.plans import classify, exploration, ingest
 from tweetscope.sources.tables import read_query_text_file
-from tweetscope.sources.tsv import read_tweet_tsv, write_text_lines
+from tweetscope.sources.tsv import read_training_tsv, write_text_lines
 
 JOB_MODULES = (exploration, classify, ingest)
 
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
             spark.conf.set("spark.tweetscope.outputDir", args.out)
         _job(args.name)(spark, args.tables).show(truncate=False)
     else:
-        training = read_tweet_tsv(spark, args.training)
+        training = read_training_tsv(spark, args.training)
         lines = read_query_text_file(spark, args.input)
         winners = bayes.classify_text(training, lines).withColumn("query_id", F.lit(0))
         line = reports.prediction_report(winners).select(F.col("line").alias("value"))

@@ -34,12 +34,6 @@ def utc_day(utc_ms: Column | str) -> Column:
 
 
 def hour_window_start(utc_ms: Column | str) -> Column:
-    """Start of the UTC hour holding ``utc_ms``, as a ``timestamp_ntz``.
-
-    The value is the UTC wall-clock time, built from the UTC day and hour,
-    so it reads the same in every session time zone.
-    """
+    """Start of the UTC hour holding ``utc_ms``, as a ``timestamp``."""
     ms = _col(utc_ms)
-    day = utc_day(ms)
-    hour = F.floor(F.pmod(ms, F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")
-    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, F.lit(0), F.lit(0))
+    return F.timestamp_millis(ms - F.pmod(ms, F.lit(MS_PER_HOUR)))

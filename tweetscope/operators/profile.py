@@ -28,15 +28,16 @@ PROFILE_COLUMNS = [
     "avg_words",
 ]
 
-# Sketch size of the approximate distinct counts: 2**12 buckets keep the
-# estimate exact up to a few hundred values and within about 2% beyond.
-HLL_LG_K = 12
+# Sketch size of the approximate distinct counts: 2**14 buckets keep small
+# counts exact and the standard error below 1% beyond.
+HLL_LG_K = 14
 
 
 def approx_distinct(c: Column | str) -> Column:
     """Mergeable HyperLogLog estimate of the distinct non-null values."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col.cast("string"), HLL_LG_K))
+    # The sketch ignores empty strings, so every value gets a first character.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), col.cast("string")), HLL_LG_K))
 
 
 def _profile(tweets: DataFrame, distinct) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tweetscope.functions.sql_text import filtered_words_sql, lower_sql, tokens_sql, utf16_length_sql
 from tweetscope.functions.text import hashtag_tokens, lower_tokens, tokens, utf16_length
-from tweetscope.operators.joins import bounded_broadcast
 from tweetscope.sources.tables import distinct_stop_words
 
 # Items tracked per partition by the bounded-memory top-k sketch. The count
@@ -36,7 +35,7 @@ def filtered_tokens(tweets: DataFrame, keys: tuple[str, ...] = (), min_length: i
 
 def drop_stop_words(words: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Remove every occurrence equal to a stop-word entry; keep repeats of others."""
-    return words.join(bounded_broadcast(distinct_stop_words(stop_words)), "word", "left_anti")
+    return words.join(distinct_stop_words(stop_words), "word", "left_anti")
 
 
 def word_counts(tweets: DataFrame, stop_words: DataFrame, keys: tuple[str, ...] = (), min_length: int = 2) -> DataFrame:
@@ -114,7 +113,7 @@ def stop_word_matches(tweets: DataFrame, stop_words: DataFrame, country_code: st
     country = tweets.where(F.col("country_code") == country_code)
     hits = (
         filtered_tokens(country, (), min_length)
-        .join(bounded_broadcast(entries), "word", "left_semi")
+        .join(entries, "word", "left_semi")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("removed"))
     )

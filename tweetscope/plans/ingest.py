@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tweetscope.functions.time import MS_PER_DAY, MS_PER_HOUR
 from tweetscope.operators import dedupe
-from tweetscope.operators.joins import bounded_broadcast
 from tweetscope.sources.store import (
     commit_version,
     committed_versions,
@@ -40,12 +39,11 @@ def ingest_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
 
     Returns (typed, quarantine) read back from the written tables.
     """
-    parsed = parse_lines(lines)
-    # Parsing is cheap next to writing a staged copy, so each output
-    # re-reads and re-parses the lines instead of sharing a written stage.
-    typed = write_parquet(valid_tweets(parsed), f"{root}/tweets")
-    quarantine = write_parquet(rejected(parsed), f"{root}/rejected")
-    return typed, quarantine
+    bad = F.col("reason").isNotNull()
+    # A valid line's text is in its fields already.
+    parsed = parse_lines(lines).withColumn("line", F.when(bad, F.col("line"))).withColumn("is_rejected", bad.cast("int"))
+    stored = write_parquet(parsed, f"{root}/lines", ("is_rejected",))
+    return valid_tweets(stored.where("is_rejected = 0")), rejected(stored.where("is_rejected = 1"))
 
 
 def ingest_tweet_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,8 +54,8 @@ def ingest_tweet_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantine: each invalid delivered line verbatim with its reason."""
-    _, quarantine = ingest_lines(read_tweet_lines(spark, tables_dir), new_run_dir(spark, "rejected_lines", out_dir))
-    return quarantine
+    bad = rejected(parse_lines(read_tweet_lines(spark, tables_dir)))
+    return write_parquet(bad, f"{new_run_dir(spark, 'rejected_lines', out_dir)}/rejected")
 
 
 def late_lines(valid: DataFrame) -> DataFrame:
@@ -112,15 +110,14 @@ def merge_into(spark: SparkSession, root: str, source: DataFrame) -> DataFrame:
 
     The stored table is kept free of copies, so a merge anti-joins the
     distinct new rows against it and commits only the rows it lacks as a new
-    version. Merging the same rows again finds nothing to add and writes
+    version. Merging the same rows again finds nothing to add and commits
     nothing; a merge stopped before its commit leaves an ignored folder.
     """
     target = stored_tweets(spark, root)
     added = dedupe.new_rows(source, target)
-    if added.limit(1).count() == 0:
-        return target
     version = next_version_dir(spark, root)
-    write_parquet(added, f"{version}/tweets")
+    if write_parquet(added, f"{version}/tweets").isEmpty():
+        return target
     commit_version(spark, version)
     return stored_tweets(spark, root)
 
@@ -147,9 +144,8 @@ def partition_by_country(tweets: DataFrame, path: str, rows_per_file: int = ROWS
     sizes = tweets.groupBy("country_code").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_buckets")
     )
-    # One row per country code: a bounded side, checked before broadcasting.
-    small = bounded_broadcast(sizes)
-    total = sizes.agg(F.sum("_buckets")).first()[0] or 1
+    small = write_parquet(sizes, f"{path}-sizes")
+    total = small.agg(F.sum("_buckets")).first()[0] or 1
     bucketed = tweets.join(small, tweets["country_code"].eqNullSafe(small["country_code"])).drop(small["country_code"])
     bucket = F.pmod(F.xxhash64(*TWEET_COLUMNS), F.col("_buckets"))
     (

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tweetscope.functions.format import java_double_text, tab_line
 from tweetscope.sources.tables import TWEET_COLUMNS, TWEET_FIELDS
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INT_FIELDS = {0: "bigint", 8: "int", 9: "int"}
 _DOUBLE_FIELDS = {11, 12}
@@ -120,27 +120,51 @@ def write_text_lines(lines: DataFrame, path: str, order_by: tuple = (), single_f
     out.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
+def _split_lines(spark: SparkSession, path: str, fields: int) -> DataFrame:
+    """Fields of every line as the array ``f``; a line with fewer than ``fields`` is an error."""
+    f = F.split("value", "\t", -1)
+    short = F.raise_error(F.concat(F.lit("too few fields: "), F.col("value"))).cast("array<string>")
+    return spark.read.text(path).select(F.when(F.size(f) >= fields, f).otherwise(short).alias("f"))
+
+
 def read_tweet_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless, unquoted message TSV with the 13-column schema.
 
-    Uses the same parser as delivered lines; lines that fail it are dropped.
+    An empty number is null. Anything else that is not a number of the
+    column's type fails the job, so no row is ever left out.
+    """
+    columns = []
+    for i, (name, dtype) in enumerate(TWEET_FIELDS):
+        value = F.col("f")[i]
+        if i in _INT_FIELDS or i in _DOUBLE_FIELDS:
+            number = F.trim(value).try_cast(dtype)
+            wrong = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), value)).cast(dtype)
+            value = F.when(F.trim(value) == "", F.lit(None).cast(dtype)).when(number.isNull(), wrong).otherwise(number)
+        columns.append(value.alias(name))
+    return _split_lines(spark, path, len(TWEET_FIELDS)).select(*columns)
+
+
+def read_training_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Place names and texts of message TSV, all that the place model is trained on.
+
+    The other fields are not looked at, so bad numbers don't matter.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
-    parsed = parse_lines(lines)
-    return parsed.where(F.col("reason").isNull()).select(*TWEET_COLUMNS)
+    place, text = TWEET_COLUMNS.index("place_name"), TWEET_COLUMNS.index("tweet_text")
+    lines = _split_lines(spark, path, text + 1)
+    return lines.select(F.col("f")[place].alias("place_name"), F.col("f")[text].alias("tweet_text"))
 
 
 # SQL statements (DuckDB dialect, tables as views under their names) of the
 # line rules above: every delivered line with its reason and typed fields.
 def _sql_int_ok(field: str, type_name: str, allow_empty: bool) -> str:
     v = f"trim({field}, ' ')"
-    ok = f"(regexp_full_match({v}, '{INTEGER_PATTERN[1:-1]}') AND TRY_CAST({v} AS {type_name}) IS NOT NULL)"
+    ok = f"(regexp_full_match({v}, '{INTEGER_PATTERN[1:-2]}') AND TRY_CAST({v} AS {type_name}) IS NOT NULL)"
     return f"({ok} OR {v} = '')" if allow_empty else ok
 
 
 def _sql_double_ok(field: str) -> str:
     v = f"trim({field}, ' ')"
-    return (f"(regexp_full_match({v}, '{DECIMAL_PATTERN[1:-1]}') "
+    return (f"(regexp_full_match({v}, '{DECIMAL_PATTERN[1:-2]}') "
             f"AND coalesce(isfinite(TRY_CAST({v} AS DOUBLE)), false))")
 
 
