@@ -40,6 +40,9 @@ CASES = [
     ("word_frequencies", exploration.word_frequencies, words.WORD_FREQUENCIES_SQL),
     ("stop_word_matches", exploration.stop_word_matches, words.STOP_WORD_MATCHES_SQL),
     ("top_hashtags", exploration.top_hashtags, words.TOP_HASHTAGS_SQL),
+    ("trending_hashtags", exploration.trending_hashtags, words.TRENDING_HASHTAGS_SQL),
+    ("distinctive_words_per_place", exploration.distinctive_words_per_place, words.DISTINCTIVE_WORDS_SQL),
+    ("place_flows", exploration.place_flows, geo.PLACE_FLOWS_SQL),
     ("read_stop_words", exploration.read_stop_words, words.READ_STOP_WORDS_SQL),
     ("place_word_counts", classify.place_word_counts, bayes.PLACE_WORD_COUNTS_SQL),
     ("place_counts", classify.place_counts, bayes.PLACE_COUNTS_SQL),

@@ -360,3 +360,33 @@ SELECT country_code, country_name, count(*) AS tweet_count,
        CAST(row_number() OVER (PARTITION BY country_code ORDER BY count(*) DESC, country_name) AS INTEGER) AS name_rank
 FROM geotweets GROUP BY 1, 2
 """
+
+
+def place_flows(tweets: DataFrame) -> DataFrame:
+    """Moves of posters between places: ``from_place, to_place, moves, user_count``.
+
+    A move is a poster's next message (by time, then place) from another place.
+    Rows without a poster, place or time are left out. Moves are found within
+    each poster's days and then between the days, so that a poster with a large
+    share of all rows is spread over many tasks.
+    """
+    known = tweets.where("username != '' AND place_name IS NOT NULL AND utc_time IS NOT NULL").select(
+        "username", utc_day("utc_time").alias("day"), "utc_time", "place_name")
+    in_day = Window.partitionBy("username", "day").orderBy("utc_time", "place_name")
+    within = known.select("username", F.lag("place_name").over(in_day).alias("from_place"), F.col("place_name").alias("to_place"))
+    order = F.struct("utc_time", "place_name")
+    days = known.groupBy("username", "day").agg(F.min(order)["place_name"].alias("to_place"), F.max(order)["place_name"].alias("last"))
+    between = days.select(
+        "username", F.lag("last").over(Window.partitionBy("username").orderBy("day")).alias("from_place"), "to_place")
+    moves = within.unionByName(between).where("from_place != to_place").groupBy("from_place", "to_place", "username").agg(_n().alias("n"))
+    return moves.groupBy("from_place", "to_place").agg(F.sum("n").alias("moves"), _n().alias("user_count"))
+
+
+PLACE_FLOWS_SQL = """
+WITH m AS (
+  SELECT username, place_name AS to_place,
+         lag(place_name) OVER (PARTITION BY username ORDER BY utc_time, place_name) AS from_place
+  FROM geotweets WHERE username <> '' AND place_name IS NOT NULL AND utc_time IS NOT NULL)
+SELECT from_place, to_place, count(*) AS moves, count(DISTINCT username) AS user_count
+FROM m WHERE from_place <> to_place GROUP BY 1, 2
+"""

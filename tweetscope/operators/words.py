@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tweetscope.functions.sql_text import filtered_words_sql, lower_sql, tokens_sql, utf16_length_sql
 from tweetscope.functions.text import hashtag_tokens, lower_tokens, tokens, utf16_length
+from tweetscope.functions.time import utc_day
 from tweetscope.sources.tables import distinct_stop_words
 
 # Items tracked per partition by the bounded-memory top-k sketch. The count
@@ -134,6 +135,37 @@ def top_hashtags(tweets: DataFrame, k: int = 20) -> DataFrame:
     return top.select(rank.alias("rank"), "hashtag", "frequency", "tweet_count")
 
 
+def trending_hashtags(tweets: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """Per UTC day the ``k`` hashtags whose use rose most above the ``days`` before.
+
+    ``day, rank, hashtag, frequency, previous_frequency, rise`` with rise =
+    days * frequency - previous_frequency, above 0.
+    """
+    tags = tweets.select(utc_day("utc_time").alias("day"), F.explode(hashtag_tokens(lower_tokens("tweet_text"))).alias("hashtag"))
+    counts = tags.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("frequency"))
+    before = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    risen = counts.withColumn("previous_frequency", F.coalesce(F.sum("frequency").over(before), F.lit(0))).withColumn(
+        "rise", days * F.col("frequency") - F.col("previous_frequency")).where("rise > 0")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), F.asc("hashtag")))
+    return risen.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "day", "rank", "hashtag", "frequency", "previous_frequency", "rise")
+
+
+def distinctive_words(frequencies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that most set each place apart, from (place_name, word, frequency).
+
+    ``score`` is frequency * ln(places / places with the word), to 6 decimals;
+    words of all places are left out.
+    """
+    places = frequencies.select("place_name").distinct().agg(F.count(F.lit(1))).scalar()
+    spread = frequencies.groupBy(F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("place_count"))
+    scored = frequencies.join(spread.where(F.col("place_count") < places), F.col("word") == F.col("_word")).withColumn(
+        "score", F.round(F.col("frequency") * F.log(places / F.col("place_count")), 6))
+    rank = F.row_number().over(Window.partitionBy("place_name").orderBy(F.desc("score"), F.asc("word")))
+    return scored.withColumn("word_rank", rank).where(F.col("word_rank") <= k).select(
+        "place_name", "word_rank", "word", "frequency", "place_count", "score")
+
+
 def approx_top_words(tweets: DataFrame, stop_words: DataFrame, country_code: str = "US", k: int = 10,
                      min_length: int = 2, items_tracked: int = TOP_K_ITEMS_TRACKED) -> DataFrame:
     """Approximate top ``k`` words from a fixed-size frequent-items sketch.
@@ -151,8 +183,6 @@ def approx_top_words(tweets: DataFrame, stop_words: DataFrame, country_code: str
     return items.select(rank.alias("word_rank"), "word", "frequency")
 
 
-
-
 # SQL statements (DuckDB dialect, tables as views under their names) stating
 # what each query returns; tests compare the Spark jobs with them.
 COUNTRY_WORD_COUNTS_SQL = f"""
@@ -219,6 +249,32 @@ SELECT CAST(row_number() OVER (ORDER BY frequency DESC, hashtag) AS INTEGER) AS
 FROM c ORDER BY frequency DESC, hashtag LIMIT 20
 """
 
+TRENDING_HASHTAGS_SQL = f"""
+WITH t AS (
+  SELECT CAST(floor(utc_time / 86400000) AS INTEGER) AS d, tok AS hashtag
+  FROM (SELECT utc_time, unnest({tokens_sql(lower_sql('tweet_text'))}) AS tok FROM geotweets)
+  WHERE starts_with(tok, '#') AND length(tok) > 1),
+c AS (SELECT d, hashtag, count(*) AS frequency FROM t GROUP BY 1, 2),
+p AS (SELECT a.d, a.hashtag, a.frequency, CAST(coalesce(sum(b.frequency), 0) AS BIGINT) AS previous_frequency
+      FROM c a LEFT JOIN c b ON b.hashtag = a.hashtag AND b.d BETWEEN a.d - 7 AND a.d - 1 GROUP BY 1, 2, 3),
+r AS (SELECT *, 7 * frequency - previous_frequency AS rise FROM p WHERE 7 * frequency > previous_frequency)
+SELECT CAST(DATE '1970-01-01' + d AS DATE) AS day,
+       CAST(row_number() OVER (PARTITION BY d ORDER BY rise DESC, hashtag) AS INTEGER) AS rank,
+       hashtag, frequency, previous_frequency, rise
+FROM r QUALIFY rank <= 10
+"""
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH c AS ({PLACE_WORD_FREQUENCIES_SQL}),
+w AS (SELECT word, count(*) AS place_count FROM c GROUP BY 1),
+p AS (SELECT count(*) AS places FROM (SELECT DISTINCT place_name FROM c)),
+s AS (SELECT c.*, w.place_count, round(c.frequency * ln(p.places / w.place_count), 6) AS score
+      FROM c JOIN w ON c.word = w.word, p WHERE w.place_count < p.places)
+SELECT place_name, CAST(row_number() OVER (PARTITION BY place_name ORDER BY score DESC, word) AS INTEGER) AS word_rank,
+       word, frequency, place_count, score
+FROM s QUALIFY word_rank <= 10
+"""
+
 READ_STOP_WORDS_SQL = """
 SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL
 """

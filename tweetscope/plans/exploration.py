@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tweetscope.operators import geo, profile, reports, words
 from tweetscope.plans.output import columns_report, publish
-from tweetscope.sources.store import new_run_dir
+from tweetscope.sources.store import new_run_dir, write_parquet
 from tweetscope.sources.tables import read_stop_word_table, read_tweets
 from tweetscope.sources.tsv import write_text_lines
 
@@ -287,6 +287,23 @@ def top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.top_hashtags(read_tweets(spark, tables_dir))
 
 
+def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day the ten hashtags that rose most above their week before."""
+    return words.trending_hashtags(read_tweets(spark, tables_dir))
+
+
+def distinctive_words_per_place(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten words that most set each place's messages apart from other places."""
+    counted = write_parquet(place_word_frequencies(spark, tables_dir),
+                            f"{new_run_dir(spark, 'distinctive_words_per_place', out_dir)}/frequencies")
+    return words.distinctive_words(counted)
+
+
+def place_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How posters move between places, from their consecutive messages."""
+    return geo.place_flows(read_tweets(spark, tables_dir))
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate ten commonest US words from a fixed-size sketch."""
     return words.approx_top_words(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir))
