@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetscope.sources.tables import TWEET_COLUMNS
 
 
+def row_digest() -> Column:
+    """128-bit digest of all 13 columns, equal for copies (nulls equal nulls, 0.0 equals -0.0)."""
+    values = [(F.col(c) + F.lit(0.0)).alias(c) if c in ("latitude", "longitude") else F.col(c) for c in TWEET_COLUMNS]
+    return F.unhex(F.md5(F.to_json(F.struct(*values), {"ignoreNullFields": "false"})))
+
+
 def duplicate_tweet_report(tweets: DataFrame) -> DataFrame:
     """The 13 columns and ``copies`` of every group with more than one row."""
     return (

@@ -85,6 +85,29 @@ def peak_local_hour(tweets: DataFrame) -> DataFrame:
     return _peak(_hour_counts(tweets, "country_name"), "country_name").orderBy("country_name")
 
 
+def country_hour_sums(tweets: DataFrame) -> DataFrame:
+    """Counts and coordinate sums per country name and local hour (null if the offset is).
+
+    A few rows per country, from which ``country_reports`` follow without
+    reading the messages again.
+    """
+    return tweets.groupBy("country_name", local_hour("utc_time", "timezone_offset").alias("hour")).agg(
+        _n().alias("tweet_count"),
+        *[f(c).alias(f"{c}_{part}") for c in ("latitude", "longitude") for part, f in (("sum", F.sum), ("n", F.count))],
+    )
+
+
+def country_reports(sums: DataFrame, more_than: int = 10) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``tweets_per_country``, ``country_centroids`` and ``peak_local_hour`` from ``country_hour_sums``."""
+    mean = [F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n")).alias(c) for c in ("latitude", "longitude")]
+    countries = sums.groupBy("country_name").agg(F.sum("tweet_count").alias("tweet_count"), *mean)
+    return (
+        countries.select("country_name", "tweet_count"),
+        countries.where(F.col("tweet_count") > more_than).select("country_name", "latitude", "longitude"),
+        _peak(sums.where(F.col("hour").isNotNull()), "country_name"),
+    )
+
+
 def _cities(tweets: DataFrame, country_code: str, place_type: str) -> DataFrame:
     return tweets.where((F.col("country_code") == country_code) & (F.col("place_type") == place_type))
 

@@ -7,12 +7,16 @@ aggregates), so each executor ships only its distinct values, never rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetscope.functions.sql_text import tokens_sql, utf16_length_sql
 from tweetscope.functions.text import tokens, utf16_length
-from tweetscope.sources.tables import TWEET_COLUMNS, register_tweets
+from tweetscope.operators.dedupe import row_digest
+from tweetscope.sources.tables import register_tweets
 
 PROFILE_COLUMNS = [
     "tweet_count",
@@ -111,47 +115,45 @@ def words_per_tweet_histogram(tweets: DataFrame) -> DataFrame:
     )
 
 
-QUALITY_CHECKS = [
-    "null_language",
-    "null_timezone_offset",
-    "empty_text",
-    "blank_text",
-    "empty_username",
-    "null_island",
-    "latitude_out_of_range",
-    "longitude_out_of_range",
-    "repeated_rows",
-]
+def _row_checks() -> dict[str, Column]:
+    text = F.col("tweet_text")
+    return {
+        "null_language": F.col("language").isNull(),
+        "null_timezone_offset": F.col("timezone_offset").isNull(),
+        "empty_text": text == "",
+        "blank_text": (text != "") & (F.rtrim(text) == ""),
+        "empty_username": F.col("username") == "",
+        "null_island": (F.col("latitude") == 0) & (F.col("longitude") == 0),
+        "latitude_out_of_range": F.abs("latitude") > 90,
+        "longitude_out_of_range": F.abs("longitude") > 180,
+    }
 
 
 def tweet_quality_checks(tweets: DataFrame) -> DataFrame:
     """Rows failing each data-quality check, one row per check (all nine).
 
-    One scan: rows are grouped on all 13 columns (which ``repeated_rows``
-    needs anyway; map-side partial aggregation already folds copies within a
-    task), and every row check is then a sum of group sizes over the groups
-    that fail it. The grouping hashes whole rows, so a hot key cannot pile
-    up in one task unless the rows are exact copies.
+    One scan: every row becomes its digest and one bit for each check it
+    fails. Copies share both, so counting rows per digest also finds the
+    repeated ones, and texts are never shuffled.
     """
-    groups = tweets.groupBy(*TWEET_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    text = F.col("tweet_text")
+    checks = _row_checks()
+    bits = [F.when(failed, F.lit(1 << i)).otherwise(0) for i, failed in enumerate(checks.values())]
+    groups = (
+        tweets.select(row_digest().alias("_row"), reduce(add, bits).alias("_failed"))
+        .groupBy("_row", "_failed")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
 
-    def n(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0)).cast("bigint")
-
-    checks = groups.agg(
-        n(F.col("language").isNull()).alias("null_language"),
-        n(F.col("timezone_offset").isNull()).alias("null_timezone_offset"),
-        n(text == F.lit("")).alias("empty_text"),
-        n((text != F.lit("")) & (F.rtrim(text) == F.lit(""))).alias("blank_text"),
-        n(F.col("username") == F.lit("")).alias("empty_username"),
-        n((F.col("latitude") == 0) & (F.col("longitude") == 0)).alias("null_island"),
-        n(F.abs(F.col("latitude")) > 90).alias("latitude_out_of_range"),
-        n(F.abs(F.col("longitude")) > 180).alias("longitude_out_of_range"),
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"),
+    counts = groups.agg(
+        *[total(F.when(F.col("_failed").bitwiseAND(1 << i) != 0, F.col("_copies"))).alias(name)
+          for i, name in enumerate(checks)],
+        total(F.col("_copies") - 1).alias("repeated_rows"),
     )
-    stack = ", ".join(f"'{c}', `{c}`" for c in QUALITY_CHECKS)
-    return checks.select(F.expr(f"stack({len(QUALITY_CHECKS)}, {stack}) as (check, failing)"))
+    stack = ", ".join(f"'{c}', `{c}`" for c in counts.columns)
+    return counts.select(F.expr(f"stack({len(counts.columns)}, {stack}) as (check, failing)"))
 
 
 # SQL statements (DuckDB dialect, tables as views under their names) stating

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tweetscope.operators import geo, profile, reports, words
 from tweetscope.plans.output import columns_report, publish
-from tweetscope.sources.store import new_run_dir, write_parquet
+from tweetscope.sources.store import finish_run, new_run_dir, write_parquet
 from tweetscope.sources.tables import read_stop_word_table, read_tweets
 from tweetscope.sources.tsv import write_text_lines
 
@@ -119,16 +119,17 @@ def exploration_reports(spark: SparkSession, tables_dir: str, out_dir: str | Non
     tweets = read_tweets(spark, tables_dir)
     stop_words = read_stop_word_table(spark, tables_dir)
     run = new_run_dir(spark, "exploration_reports", out_dir)
+    countries, centroids, peaks = geo.country_reports(
+        write_parquet(geo.country_hour_sums(tweets), f"{run}/country_hours"))
     cols = columns_report
     jobs = {
         "corpus_profile": (_line_report(reports.profile_report(profile.corpus_profile(tweets))), ("line_no",)),
         "tweets_per_country": (
-            cols("country_name", "tweet_count")(geo.tweets_per_country(tweets)),
+            cols("country_name", "tweet_count")(countries),
             (F.desc("tweet_count"), F.asc("country_name")),
         ),
-        "country_centroids": (cols("country_name", "latitude", "longitude")(geo.country_centroids(tweets)), ()),
-        "peak_local_hour": (cols("country_name", "hour", "tweet_count")(geo.peak_local_hour(tweets)),
-                            ("country_name",)),
+        "country_centroids": (cols("country_name", "latitude", "longitude")(centroids), ()),
+        "peak_local_hour": (cols("country_name", "hour", "tweet_count")(peaks), ("country_name",)),
         "tweets_per_city": (
             cols("place_name", "tweet_count")(geo.tweets_per_city(tweets)),
             (F.desc("tweet_count"), F.asc("place_name")),
@@ -146,6 +147,7 @@ def exploration_reports(spark: SparkSession, tables_dir: str, out_dir: str | Non
         write_text_lines(lines, path, order_by=order)
         counts.append(spark.read.text(path).agg(F.count(F.lit(1)).alias("lines")).select(
             F.lit(name).alias("report"), "lines"))
+    finish_run(spark, run)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -4,14 +4,16 @@ remove copies, merge, partition and export the message table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tweetscope.functions.time import MS_PER_DAY, MS_PER_HOUR
 from tweetscope.operators import dedupe
 from tweetscope.sources.store import (
     commit_version,
     committed_versions,
+    finish_run,
     latest_version,
     new_run_dir,
     next_version_dir,
@@ -32,6 +34,19 @@ from tweetscope.sources.tsv import (
 # Rows per written file when a partitioned table is stored; a country larger
 # than this is spread over several writer tasks instead of one.
 ROWS_PER_FILE = 5_000_000
+COUNTRY_FOLDER = "country"
+
+
+def marked_lines(lines: DataFrame) -> DataFrame:
+    """Parsed ``lines`` to be stored by ``is_rejected``, the valid and the quarantined side by side."""
+    bad = F.col("reason").isNotNull()
+    # A valid line's text is in its fields already.
+    return parse_lines(lines).withColumn("line", F.when(bad, F.col("line"))).withColumn("is_rejected", bad.cast("int"))
+
+
+def split_lines(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed table, quarantine) of stored ``marked_lines``."""
+    return valid_tweets(stored.where("is_rejected = 0")), rejected(stored.where("is_rejected = 1"))
 
 
 def ingest_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
@@ -39,34 +54,35 @@ def ingest_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
 
     Returns (typed, quarantine) read back from the written tables.
     """
-    bad = F.col("reason").isNotNull()
-    # A valid line's text is in its fields already.
-    parsed = parse_lines(lines).withColumn("line", F.when(bad, F.col("line"))).withColumn("is_rejected", bad.cast("int"))
-    stored = write_parquet(parsed, f"{root}/lines", ("is_rejected",))
-    return valid_tweets(stored.where("is_rejected = 0")), rejected(stored.where("is_rejected = 1"))
+    return split_lines(write_parquet(marked_lines(lines), f"{root}/lines", ("is_rejected",)))
 
 
 def ingest_tweet_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows of every valid delivered line, with file_name and line_no."""
-    typed, _ = ingest_lines(read_tweet_lines(spark, tables_dir), new_run_dir(spark, "ingest_tweet_lines", out_dir))
+    run = new_run_dir(spark, "ingest_tweet_lines", out_dir)
+    typed, _ = ingest_lines(read_tweet_lines(spark, tables_dir), run)
+    finish_run(spark, run)
     return typed
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantine: each invalid delivered line verbatim with its reason."""
     bad = rejected(parse_lines(read_tweet_lines(spark, tables_dir)))
-    return write_parquet(bad, f"{new_run_dir(spark, 'rejected_lines', out_dir)}/rejected")
+    run = new_run_dir(spark, "rejected_lines", out_dir)
+    stored = write_parquet(bad, f"{run}/rejected")
+    finish_run(spark, run)
+    return stored
 
 
 def late_lines(valid: DataFrame) -> DataFrame:
     """Per file: valid lines, lines posted before the file's arrival hour, worst lateness.
 
     The arrival hour is the ``YYYYMMDD-HH`` stamp before ``.tsv`` in the file
-    name, in UTC.
+    name, in UTC. Lines of a file without a stamp are never late.
     """
     stamp = F.regexp_extract("file_name", r"(\d{8})-(\d{2})\.tsv$", 0)
-    day = F.to_date(F.substring(stamp, 1, 8), "yyyyMMdd")
-    hour = F.substring(stamp, 10, 2).cast("long")
+    day = F.try_to_date(F.substring(stamp, 1, 8), "yyyyMMdd")
+    hour = F.substring(stamp, 10, 2).try_cast("long")
     start = F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long") * MS_PER_DAY + hour * MS_PER_HOUR
     timed = valid.select("file_name", "utc_time", start.alias("_start"))
     late = F.col("utc_time") < F.col("_start")
@@ -85,7 +101,10 @@ def late_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_tweets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the message table with every repeated delivery removed."""
     result = dedupe.dedupe_tweets(read_tweets(spark, tables_dir))
-    return write_parquet(result, new_run_dir(spark, "dedupe_tweets", out_dir))
+    run = new_run_dir(spark, "dedupe_tweets", out_dir)
+    stored = write_parquet(result, run)
+    finish_run(spark, run)
+    return stored
 
 
 def duplicate_tweet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,47 +141,65 @@ def merge_into(spark: SparkSession, root: str, source: DataFrame) -> DataFrame:
     return stored_tweets(spark, root)
 
 
-def merge_tweet_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the message table without copies, then upsert the valid delivered lines."""
-    root = new_run_dir(spark, "merge_tweet_lines", out_dir)
-    first = next_version_dir(spark, root)
-    write_parquet(dedupe.dedupe_tweets(read_tweets(spark, tables_dir)), f"{first}/tweets")
-    commit_version(spark, first)
+def merge_tweet_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      state_dir: str | None = None) -> DataFrame:
+    """Upsert the valid delivered lines into the stored message table.
+
+    The table lives in ``state_dir`` (a new folder if not given) and starts
+    as the message table without copies.
+    """
+    root = state_dir or new_run_dir(spark, "merge_tweet_lines", out_dir)
+    if not committed_versions(spark, root):
+        first = next_version_dir(spark, root)
+        write_parquet(dedupe.dedupe_tweets(read_tweets(spark, tables_dir)), f"{first}/tweets")
+        commit_version(spark, first)
     source = valid_tweets(parse_lines(read_tweet_lines(spark, tables_dir)), keep=())
     return merge_into(spark, root, source)
 
 
 def partition_by_country(tweets: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write ``tweets`` partitioned by country_code, spreading big countries.
+    """Write ``tweets`` in one folder per country code, spreading big countries.
 
-    A country gets one bucket per ``rows_per_file`` rows, and rows are
-    shuffled by (country_code, bucket) into as many tasks as there are
-    buckets in all, so a country holding half the table is written by many
-    tasks while a small one stays in one file. The task count is fixed
-    explicitly so adaptive execution does not merge the buckets back.
+    A country gets one file per ``rows_per_file`` rows. The files of all
+    countries are numbered through and each is written by its own task, so a
+    country holding half the table is written by many tasks while a small one
+    stays in one file. Folders are named ``country==CODE``: the sign in front
+    tells the empty code from a missing one, and the files keep all 13 columns.
     """
     sizes = tweets.groupBy("country_code").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_buckets")
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files")
     )
-    small = write_parquet(sizes, f"{path}-sizes")
-    total = small.agg(F.sum("_buckets")).first()[0] or 1
-    bucketed = tweets.join(small, tweets["country_code"].eqNullSafe(small["country_code"])).drop(small["country_code"])
-    bucket = F.pmod(F.xxhash64(*TWEET_COLUMNS), F.col("_buckets"))
+    # One row per country: a single window numbers the files.
+    before = Window.orderBy("country_code").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = sizes.withColumn("_first", F.coalesce(F.sum("_files").over(before), F.lit(0)).cast("int"))
+    small = write_parquet(numbered.withColumnRenamed("country_code", "_code"), f"{path}-sizes")
+    total = small.agg(F.sum("_files")).first()[0] or 1
+    file_number = F.col("_first") + F.pmod(F.xxhash64(*TWEET_COLUMNS), F.col("_files")).cast("int")
     (
-        bucketed.repartition(int(total), "country_code", bucket)
-        .drop("_buckets")
-        .select(*TWEET_COLUMNS)
+        tweets.join(small, tweets["country_code"].eqNullSafe(small["_code"]))
+        .repartitionById(int(total), file_number)
+        .select(*TWEET_COLUMNS, F.concat(F.lit("="), "country_code").alias(COUNTRY_FOLDER))
         .write.mode("errorifexists")
-        .partitionBy("country_code")
+        .partitionBy(COUNTRY_FOLDER)
         .parquet(path)
     )
 
 
+def read_country_partitions(spark: SparkSession, path: str, country_code: str | None = None) -> DataFrame:
+    """The table written by ``partition_by_country``, or only one country's folder of it."""
+    schema = StructType([*TWEET_SCHEMA.fields, StructField(COUNTRY_FOLDER, StringType())])
+    stored = spark.read.schema(schema).parquet(path)
+    if country_code is not None:
+        stored = stored.where(F.col(COUNTRY_FOLDER) == f"={country_code}")
+    return stored.select(*TWEET_COLUMNS)
+
+
 def partition_tweets_by_country(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the table partitioned by country code; rows written per partition."""
-    path = new_run_dir(spark, "partition_tweets_by_country", out_dir)
-    partition_by_country(read_tweets(spark, tables_dir), path)
-    back = spark.read.schema(TWEET_SCHEMA).parquet(path)
+    run = new_run_dir(spark, "partition_tweets_by_country", out_dir)
+    partition_by_country(read_tweets(spark, tables_dir), f"{run}/tweets")
+    finish_run(spark, run)
+    back = read_country_partitions(spark, f"{run}/tweets")
     return back.groupBy("country_code").agg(F.count(F.lit(1)).alias("tweet_count"))
 
 
@@ -170,6 +207,7 @@ def tsv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Export the table as headerless TSV, then read it back with the 13-column schema."""
     path = new_run_dir(spark, "tsv_roundtrip", out_dir)
     write_text_lines(tweet_tsv_lines(read_tweets(spark, tables_dir)), path, single_file=False)
+    finish_run(spark, path)
     return read_tweet_tsv(spark, path)
 
 
@@ -212,13 +250,15 @@ def update_country_counts(spark: SparkSession, root: str, lines: DataFrame) -> D
     return out
 
 
-def incremental_tweets_per_country(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def incremental_tweets_per_country(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                   state_dir: str | None = None) -> DataFrame:
     """Apply the delivered files to a stored per-country count table.
 
     All files not yet recorded form one batch; applying the same files again
-    finds them recorded and changes nothing.
+    finds them recorded and changes nothing. The counts live in ``state_dir``
+    (a new folder if not given).
     """
-    root = new_run_dir(spark, "incremental_tweets_per_country", out_dir)
+    root = state_dir or new_run_dir(spark, "incremental_tweets_per_country", out_dir)
     result = update_country_counts(spark, root, read_tweet_lines(spark, tables_dir))
     return result.orderBy(F.desc("tweet_count"), F.asc("country_name"))
 
@@ -234,9 +274,9 @@ WITH v AS ({VALID_LINES_SQL}),
 t AS (
   SELECT file_name, utc_time,
          date_diff('day', DATE '1970-01-01',
-                   CAST(strptime(regexp_extract(file_name, '(\\d{{8}})-(\\d{{2}})\\.tsv$', 1), '%Y%m%d') AS DATE))
+                   CAST(try_strptime(regexp_extract(file_name, '(\\d{{8}})-(\\d{{2}})\\.tsv$', 1), '%Y%m%d') AS DATE))
            * 86400000
-         + CAST(regexp_extract(file_name, '(\\d{{8}})-(\\d{{2}})\\.tsv$', 2) AS BIGINT) * 3600000 AS start
+         + TRY_CAST(regexp_extract(file_name, '(\\d{{8}})-(\\d{{2}})\\.tsv$', 2) AS BIGINT) * 3600000 AS start
   FROM v)
 SELECT file_name, count(*) AS valid_lines, count(*) FILTER (WHERE utc_time < start) AS late_lines,
        max(start - utc_time) FILTER (WHERE utc_time < start) AS max_lateness_ms

@@ -1,10 +1,10 @@
 """Where jobs put their outputs, and how they read them back.
 
 Jobs never delete anything. Each run writes into a fresh folder
-``<root>/<name>/run-<utc time>-<random>``; a folder counts as written once its
-``_SUCCESS`` marker exists, and the newest written run is the current output.
-This keeps reruns after a lost executor or a stopped job safe: a half-written
-run is simply ignored.
+``<root>/<name>/run-<utc time>-<random>``; a job marks the folder ``_COMPLETE``
+after its last output, and the newest complete run is the current output. This
+keeps reruns after a lost executor or a stopped job safe: a half-written run is
+simply ignored.
 
 The root is taken from the session: ``spark.tweetscope.outputDir`` if set,
 else the shared checkpoint folder (``spark.checkpoint.dir``). Only a local
@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.tweetscope.outputDir"
+COMPLETE_MARKER = "_COMPLETE"
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -38,7 +39,7 @@ def output_root(spark: SparkSession) -> str:
     if ckpt:
         return ckpt.rstrip("/") + "/tweetscope"
     master = spark.sparkContext.master
-    if master.startswith("local"):
+    if master == "local" or master.startswith("local["):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tweetscope-") + "/checkpoints")
         return _checkpoint_dir(spark).rstrip("/") + "/tweetscope"
     raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder every executor can reach")
@@ -50,11 +51,16 @@ def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or output_root(spark)).rstrip('/')}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_run(spark: SparkSession, name: str, part: str = "result", root: str | None = None) -> str | None:
-    """Newest run folder of job ``name`` whose ``part`` was completely written."""
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Mark a run folder complete, after all of its outputs are written."""
+    touch(spark, f"{run}/{COMPLETE_MARKER}")
+
+
+def latest_run(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """Newest complete run folder of job ``name``."""
     base = f"{(root or output_root(spark)).rstrip('/')}/{name}"
     for run in sorted((r for r in list_subdirs(spark, base) if r.startswith("run-")), reverse=True):
-        if path_exists(spark, f"{base}/{run}/{part}/_SUCCESS"):
+        if path_exists(spark, f"{base}/{run}/{COMPLETE_MARKER}"):
             return f"{base}/{run}"
     return None
 
@@ -100,34 +106,65 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 # -- committed versions of a stored table set ---------------------------------
 #
 # A stored model or running count table lives under one root as numbered
-# version folders ``v-000001-<random>``. A version becomes visible only when
-# its ``_COMMITTED`` marker is written, after all of its parts are complete;
+# version folders ``v-000001-<random>``. A version becomes visible once the file
+# ``commits/000001`` names its folder, after all of its parts are complete;
 # readers take the highest committed number. A job stopped mid-write leaves
-# an uncommitted folder that nobody reads, and its rerun starts a new one.
+# a folder that nobody reads, and its rerun starts a new one. Of two jobs
+# writing the same number only one can commit; the other fails and can be rerun.
 
-COMMIT_MARKER = "_COMMITTED"
+COMMITS = "commits"
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    names = [n for n in list_subdirs(spark, root) if n.startswith("v-")]
-    return [n for n in names if path_exists(spark, f"{root}/{n}/{COMMIT_MARKER}")]
+    """Names of the committed version folders under ``root``, oldest first."""
+    fs, commits = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
+    if not fs.exists(commits):
+        return []
+    names = []
+    for path in sorted((s.getPath() for s in fs.listStatus(commits)), key=lambda p: p.getName()):
+        stream = fs.open(path)
+        names.append(stream.readLine())
+        stream.close()
+    return names
+
+
+def is_committed(spark: SparkSession, root: str, number: int) -> bool:
+    """Whether version ``number`` exists."""
+    return path_exists(spark, f"{root.rstrip('/')}/{COMMITS}/{number:06d}")
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version under ``root``, or None."""
     done = committed_versions(spark, root)
-    if not done:
-        return None
-    best = max(done, key=lambda n: int(n.split("-")[1]))
-    return f"{root.rstrip('/')}/{best}"
+    return f"{root.rstrip('/')}/{done[-1]}" if done else None
 
 
 def next_version_dir(spark: SparkSession, root: str) -> str:
     """A fresh folder numbered one above the newest committed version."""
     done = committed_versions(spark, root)
-    seq = max((int(n.split("-")[1]) for n in done), default=0) + 1
-    return f"{root.rstrip('/')}/v-{seq:06d}-{uuid.uuid4().hex[:8]}"
+    return version_dir(root, int(done[-1].split("-")[1]) + 1 if done else 1)
 
 
-def commit_version(spark: SparkSession, version_dir: str) -> None:
-    touch(spark, f"{version_dir}/{COMMIT_MARKER}")
+def version_dir(root: str, number: int) -> str:
+    """A fresh folder for version ``number``."""
+    return f"{root.rstrip('/')}/v-{number:06d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_version(spark: SparkSession, version: str) -> None:
+    """Make a written version visible; fails if its number was committed before.
+
+    The commit file is written aside and renamed into place, which fails when
+    the name is taken.
+    """
+    root, name = version.rsplit("/", 1)
+    fs, draft = _fs(spark, f"{version}/_COMMIT")
+    stream = fs.create(draft, False)
+    stream.writeBytes(name)
+    stream.close()
+    _, commit = _fs(spark, f"{root}/{COMMITS}/{name.split('-')[1]}")
+    fs.mkdirs(commit.getParent())
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    no_options = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    files = hadoop.FileContext.getFileContext(fs.getUri(), context._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(draft), fs.makeQualified(commit), no_options)

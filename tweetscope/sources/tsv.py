@@ -110,13 +110,16 @@ def write_text_lines(lines: DataFrame, path: str, order_by: tuple = (), single_f
 
     With ``single_file`` the (already small, aggregated) rows are moved to one
     task with ``repartition(1)`` -- not ``coalesce(1)``, which would also
-    shrink the upstream stage to one task -- and sorted there.
+    shrink the upstream stage to one task -- and sorted there. Otherwise many
+    tasks write one range of the order each, in files named in that order.
     """
     out = lines
     if single_file:
         out = out.repartition(1)
         if order_by:
             out = out.sortWithinPartitions(*order_by)
+    elif order_by:
+        out = out.orderBy(*order_by)
     out.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
