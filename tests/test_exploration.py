@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tweet
@@ -166,3 +167,33 @@ def test_approximate_counts_are_exact_for_few_users(spark, make_tweets):
 
     rows = [tweet("x", user=u) for u in ["", "a", "b", "a", *(f"user{i}" for i in range(90))]]
     assert geo.approx_country_user_counts(make_tweets(rows)).first().user_count == 93
+
+
+def test_map_cells_at_the_edges(make_tweets):
+    from tweetscope.operators import geo
+
+    rows = [tweet(lat=90.0, lon=180.0), tweet(lat=-90.0, lon=-180.0), tweet(lat=90.1), tweet(lon=float("nan")),
+            tweet(), tweet(user=""), tweet(lat=-1e-9, lon=-1e-9)]
+    got = {(r.level, r.cell_x, r.cell_y): (r.tweet_count, r.user_count)
+           for r in geo.map_density_levels(make_tweets(rows)).collect()}
+    assert {k[1:]: v for k, v in got.items() if k[0] == 0} == {(0, 0): (2, 1), (1, 0): (3, 2)}
+    assert {k[1:]: v for k, v in got.items() if k[0] == 10} == {
+        (2047, 1023): (1, 1), (0, 0): (1, 1), (1024, 512): (2, 2), (1023, 511): (1, 1)}
+
+
+def test_republishing_replaces_the_reports(spark, data_dir, scratch):
+    from tweetscope.plans import exploration
+    from tweetscope.sources.store import committed_versions, latest_version, list_subdirs, remove_version
+
+    folder, path = f"{data_dir}/sf0.001", f"{scratch}/reports"
+    first = {r.report: r for r in exploration.republish_reports(spark, folder, scratch, path).collect()}
+    assert first["corpus_profile"].lines_after == 11 and len(first) == 7
+    current = latest_version(spark, path)
+    assert sorted(list_subdirs(spark, path)) == sorted(["commits", *committed_versions(spark, path)])
+    assert len(committed_versions(spark, path)) == 1
+    total = int(spark.read.text(f"{current}/corpus_profile").first().value)
+    assert total > spark.read.parquet(f"{folder}/geotweets.parquet").count()
+    # The current version and those of other runs are never removed.
+    for kept in (current, f"{path}/v-000001-other"):
+        with pytest.raises(ValueError):
+            remove_version(spark, kept)

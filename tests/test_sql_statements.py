@@ -61,6 +61,12 @@ CASES = [
     ("update_place_model", classify.update_place_model, classify.UPDATE_PLACE_MODEL_SQL),
     ("classify_new_tweets", classify.classify_new_tweets, classify.CLASSIFY_NEW_TWEETS_SQL),
     ("new_tweets_place_agreement", classify.new_tweets_place_agreement, classify.NEW_TWEETS_PLACE_AGREEMENT_SQL),
+    ("place_model_holdout_accuracy", classify.place_model_holdout_accuracy, classify.PLACE_MODEL_HOLDOUT_ACCURACY_SQL),
+    ("classify_from_training_lines", classify.classify_from_training_lines, classify.CLASSIFY_FROM_TRAINING_LINES_SQL),
+    ("republish_reports", exploration.republish_reports, exploration.REPUBLISH_REPORTS_SQL),
+    ("strict_file_load", ingest.strict_file_load, ingest.STRICT_FILE_LOAD_SQL),
+    ("streaming_peak_local_hour", streaming.streaming_peak_local_hour, geo.PEAK_LOCAL_HOUR_SQL),
+    ("map_density_levels", exploration.map_density_levels, geo.MAP_DENSITY_LEVELS_SQL),
     ("city_words_report", exploration.city_words_report, words.CITY_WORDS_REPORT_SQL),
     ("exploration_reports", exploration.exploration_reports, exploration.EXPLORATION_REPORTS_SQL),
     ("tsv_roundtrip", ingest.tsv_roundtrip, ingest.TSV_ROUNDTRIP_SQL),

@@ -56,7 +56,8 @@ def _hour_counts(tweets: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _peak(hour_counts: DataFrame, key: str, with_total: bool = False) -> DataFrame:
+def busiest_hours(hour_counts: DataFrame, key: str, with_total: bool = False) -> DataFrame:
+    """``key, hour, tweet_count`` of the hour with most rows, ties to the smallest, from counts per hour."""
     # Arg-max as an ordinary hash aggregate: count * 24 + (23 - hour) is
     # largest for the busiest hour, ties going to the earliest, and both
     # parts decode exactly. No window and no sort of the group.
@@ -82,7 +83,38 @@ def country_hour_counts(tweets: DataFrame) -> DataFrame:
 
 def peak_local_hour(tweets: DataFrame) -> DataFrame:
     """Busiest local hour per country name, ties to the smallest hour."""
-    return _peak(_hour_counts(tweets, "country_name"), "country_name").orderBy("country_name")
+    return busiest_hours(_hour_counts(tweets, "country_name"), "country_name").orderBy("country_name")
+
+
+def map_density_levels(tweets: DataFrame, levels: int = 11) -> DataFrame:
+    """``level, cell_x, cell_y, tweet_count, user_count`` of a map grid at ever finer levels.
+
+    Cells of level ``z`` are ``180 / 2^z`` degrees wide and high, counted from
+    the south-west corner; the far edges belong to the last cells. Rows outside
+    the map are left out.
+
+    Messages are counted once, per poster and cell of the finest level. Each
+    coarser cell holds four finer ones, so its number is the finer one halved
+    and all levels follow from those counts.
+    """
+    finest = levels - 1
+    size = 180 / 2**finest
+
+    def cell(degrees: str, edge: int) -> Column:
+        last = 2 * edge // 180 * 2**finest - 1
+        return F.least(F.floor((F.col(degrees) + edge) / size), F.lit(last)).cast("int")
+
+    on_map = tweets.where((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
+    posters = on_map.groupBy(cell("longitude", 180).alias("x"), cell("latitude", 90).alias("y"), "username").agg(
+        _n().alias("n"))
+    halved = F.expr(f"transform(sequence(0, {finest}), z -> struct(z AS level, "
+                    f"shiftright(x, {finest} - z) AS cell_x, shiftright(y, {finest} - z) AS cell_y))")
+    cells = posters.select(F.inline(halved), "username", "n")
+    return (
+        cells.groupBy("level", "cell_x", "cell_y", "username").agg(F.sum("n").alias("n"))
+        .groupBy("level", "cell_x", "cell_y")
+        .agg(F.sum("n").alias("tweet_count"), F.count("username").alias("user_count"))
+    )
 
 
 def country_hour_sums(tweets: DataFrame) -> DataFrame:
@@ -104,7 +136,7 @@ def country_reports(sums: DataFrame, more_than: int = 10) -> tuple[DataFrame, Da
     return (
         countries.select("country_name", "tweet_count"),
         countries.where(F.col("tweet_count") > more_than).select("country_name", "latitude", "longitude"),
-        _peak(sums.where(F.col("hour").isNotNull()), "country_name"),
+        busiest_hours(sums.where(F.col("hour").isNotNull()), "country_name"),
     )
 
 
@@ -135,7 +167,7 @@ def top_cities(tweets: DataFrame, country_code: str = "US", place_type: str = "c
 def city_peak_local_hour(tweets: DataFrame, country_code: str = "US", place_type: str = "city") -> DataFrame:
     """Busiest local hour per city, with the hour's and the city's row counts."""
     cities = _cities(tweets, country_code, place_type)
-    return _peak(_hour_counts(cities, "place_name"), "place_name", with_total=True)
+    return busiest_hours(_hour_counts(cities, "place_name"), "place_name", with_total=True)
 
 
 def country_user_counts(tweets: DataFrame) -> DataFrame:
@@ -413,3 +445,14 @@ WITH m AS (
 SELECT from_place, to_place, count(*) AS moves, count(DISTINCT username) AS user_count
 FROM m WHERE from_place <> to_place GROUP BY 1, 2
 """
+
+MAP_DENSITY_LEVELS_SQL = """
+WITH c AS (
+  SELECT CAST(z AS INTEGER) AS level, username,
+         CAST(least(floor((longitude + 180) / (180 / pow(2, z))), 2 * pow(2, z) - 1) AS INTEGER) AS cell_x,
+         CAST(least(floor((latitude + 90) / (180 / pow(2, z))), pow(2, z) - 1) AS INTEGER) AS cell_y
+  FROM geotweets, range(11) AS levels(z)
+  WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)
+SELECT level, cell_x, cell_y, count(*) AS tweet_count, count(DISTINCT username) AS user_count
+FROM c GROUP BY ALL
+"""

@@ -8,14 +8,23 @@ seven into one output folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetscope.operators import geo, profile, reports, words
 from tweetscope.plans.output import columns_report, publish
-from tweetscope.sources.store import finish_run, new_run_dir, write_parquet
-from tweetscope.sources.tables import read_stop_word_table, read_tweets
-from tweetscope.sources.tsv import write_text_lines
+from tweetscope.sources.store import (
+    commit_version,
+    finish_run,
+    new_run_dir,
+    next_version_dir,
+    remove_version,
+    write_parquet,
+)
+from tweetscope.sources.tables import TWEET_COLUMNS, read_stop_word_table, read_tweet_lines, read_tweets
+from tweetscope.sources.tsv import VALID_LINES_SQL, parse_lines, valid_tweets, write_text_lines
 
 
 def _line_report(result: DataFrame) -> DataFrame:
@@ -116,11 +125,18 @@ def exploration_reports(spark: SparkSession, tables_dir: str, out_dir: str | Non
     Returns ``report, lines``: the number of lines each written file holds,
     counted from the files themselves.
     """
-    tweets = read_tweets(spark, tables_dir)
-    stop_words = read_stop_word_table(spark, tables_dir)
     run = new_run_dir(spark, "exploration_reports", out_dir)
-    countries, centroids, peaks = geo.country_reports(
-        write_parquet(geo.country_hour_sums(tweets), f"{run}/country_hours"))
+    write_reports(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir), run, f"{run}/country_hours")
+    finish_run(spark, run)
+    return report_lines(spark, run)
+
+
+def write_reports(tweets: DataFrame, stop_words: DataFrame, path: str, country_hours: str) -> None:
+    """Write the seven exploration reports, each to the folder of its name under ``path``.
+
+    ``country_hours`` is a new folder for the counts that the country reports share.
+    """
+    countries, centroids, peaks = geo.country_reports(write_parquet(geo.country_hour_sums(tweets), country_hours))
     cols = columns_report
     jobs = {
         "corpus_profile": (_line_report(reports.profile_report(profile.corpus_profile(tweets))), ("line_no",)),
@@ -140,18 +156,55 @@ def exploration_reports(spark: SparkSession, tables_dir: str, out_dir: str | Non
             ("city_rank",),
         ),
     }
-    counts = []
     for name in EXPLORATION_REPORTS:
         lines, order = jobs[name]
-        path = f"{run}/{name}"
-        write_text_lines(lines, path, order_by=order)
-        counts.append(spark.read.text(path).agg(F.count(F.lit(1)).alias("lines")).select(
-            F.lit(name).alias("report"), "lines"))
+        write_text_lines(lines, f"{path}/{name}", order_by=order)
+
+
+def report_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``report, lines``: how many lines each of the seven reports under ``path`` holds."""
+    counts = [
+        spark.read.text(f"{path}/{name}").agg(F.count(F.lit(1)).alias("lines")).select(F.lit(name).alias("report"), "lines")
+        for name in EXPLORATION_REPORTS
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def publish_reports(tweets: DataFrame, stop_words: DataFrame, path: str, work: str) -> str:
+    """Publish the seven reports of ``tweets`` under ``path``, in place of those published there before.
+
+    The reports are written as a new version that readers see (``latest_version``)
+    once all seven are complete, so they never find old and new ones mixed.
+    Returns the version's folder. ``work`` is a new folder for shared counts.
+    """
+    spark = tweets.sparkSession
+    version = next_version_dir(spark, path)
+    write_reports(tweets, stop_words, version, work)
+    commit_version(spark, version)
+    return version
+
+
+def republish_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      reports_dir: str | None = None) -> DataFrame:
+    """Publish the seven reports, take in the delivered lines and publish them anew at the same path.
+
+    ``report, lines_before, lines_after``: the lines of each report after the
+    first and the second publication. The reports stand under ``reports_dir`` (a
+    folder of the run if not given); those of the first publication are
+    removed once the second is complete, while versions that other runs left
+    there stay and are no longer current.
+    """
+    run = new_run_dir(spark, "republish_reports", out_dir)
+    path = reports_dir or f"{run}/reports"
+    tweets, stop_words = read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir)
+    first = publish_reports(tweets, stop_words, path, f"{run}/country_hours_before")
+    before = write_parquet(report_lines(spark, first), f"{run}/lines_before")
+    delivered = write_parquet(valid_tweets(parse_lines(read_tweet_lines(spark, tables_dir)), keep=()), f"{run}/delivered")
+    second = publish_reports(tweets.unionByName(delivered), stop_words, path, f"{run}/country_hours_after")
+    remove_version(spark, first)
     finish_run(spark, run)
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return before.withColumnRenamed("lines", "lines_before").join(
+        report_lines(spark, second).withColumnRenamed("lines", "lines_after"), "report")
 
 
 # -- further analyses (returned, not written) ---------------------------------
@@ -306,12 +359,18 @@ def place_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.place_flows(read_tweets(spark, tables_dir))
 
 
+def map_density_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and posters per map cell at eleven levels, for a zoomable density map."""
+    return geo.map_density_levels(read_tweets(spark, tables_dir))
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate ten commonest US words from a fixed-size sketch."""
     return words.approx_top_words(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir))
 
 
-# SQL statement (DuckDB dialect) of the line counts of the seven reports.
+# SQL statements (DuckDB dialect) of the line counts of the seven reports,
+# for the message table and before and after the delivered lines join it.
 EXPLORATION_REPORTS_SQL = f"""
 SELECT 'corpus_profile' AS report, CAST(11 AS BIGINT) AS lines
 UNION ALL SELECT 'tweets_per_country', count(*) FROM ({geo.TWEETS_PER_COUNTRY_SQL})
@@ -321,3 +380,12 @@ UNION ALL SELECT 'tweets_per_city', count(*) FROM ({geo.TWEETS_PER_CITY_SQL})
 UNION ALL SELECT 'top_words', count(*) FROM ({words.TOP_WORDS_SQL})
 UNION ALL SELECT 'top_words_per_city', count(*) FROM ({words.CITY_WORDS_REPORT_SQL})
 """
+
+REPUBLISH_REPORTS_SQL = f"""
+WITH enlarged AS (
+  SELECT {', '.join(TWEET_COLUMNS)} FROM geotweets
+  UNION ALL
+  SELECT {', '.join(TWEET_COLUMNS)} FROM ({VALID_LINES_SQL}))
+SELECT b.report, b.lines AS lines_before, a.lines AS lines_after
+FROM ({EXPLORATION_REPORTS_SQL}) b JOIN ({EXPLORATION_REPORTS_SQL.replace('geotweets', 'enlarged')}) a ON a.report = b.report
+"""

@@ -4,9 +4,9 @@ remove copies, merge, partition and export the message table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tweetscope.functions.time import MS_PER_DAY, MS_PER_HOUR
 from tweetscope.operators import dedupe
@@ -15,12 +15,14 @@ from tweetscope.sources.store import (
     committed_versions,
     finish_run,
     latest_version,
+    list_subdirs,
     new_run_dir,
     next_version_dir,
     write_parquet,
 )
 from tweetscope.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA, read_tweet_lines, read_tweets
 from tweetscope.sources.tsv import (
+    PARSED_LINES_SQL,
     REJECTED_LINES_SQL,
     VALID_LINES_SQL,
     parse_lines,
@@ -74,6 +76,39 @@ def rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return stored
 
 
+def file_verdicts(parsed: DataFrame) -> DataFrame:
+    """Per delivered file: its lines, its invalid lines, whether it may be loaded, and its first fault."""
+    bad = F.col("reason").isNotNull()
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count(F.when(bad, F.lit(1))).alias("bad_count"),
+        F.min(F.when(bad, F.struct("line_no", "reason"))).alias("_first"),
+    ).select("file_name", "line_count", "bad_count", (F.col("bad_count") == 0).alias("loaded"),
+             F.col("_first.line_no").alias("first_bad_line_no"), F.col("_first.reason").alias("first_bad_reason"))
+
+
+def strict_load(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Load files all or nothing: (typed table, ``file_verdicts``), both written under ``root``.
+
+    The typed table holds every line of the files without a fault and none of
+    the others. Only the verdicts, one row for each file, are joined back to
+    the lines.
+    """
+    parsed = parse_lines(lines)
+    verdicts = write_parquet(file_verdicts(parsed), f"{root}/files")
+    good = verdicts.where("loaded").select(F.col("file_name").alias("_file"))
+    typed = valid_tweets(parsed).join(good, F.col("file_name").eqNullSafe(F.col("_file")), "left_semi")
+    return write_parquet(typed, f"{root}/tweets"), verdicts
+
+
+def strict_file_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the delivered files without a fault; every file's verdict and first fault."""
+    run = new_run_dir(spark, "strict_file_load", out_dir)
+    _, verdicts = strict_load(read_tweet_lines(spark, tables_dir), run)
+    finish_run(spark, run)
+    return verdicts
+
+
 def late_lines(valid: DataFrame) -> DataFrame:
     """Per file: valid lines, lines posted before the file's arrival hour, worst lateness.
 
@@ -112,32 +147,62 @@ def duplicate_tweet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe.duplicate_tweet_report(read_tweets(spark, tables_dir))
 
 
-def stored_tweets(spark: SparkSession, root: str) -> DataFrame:
-    """The stored message table: the union of every committed version's rows.
+# The stored message table has a folder for each UTC day; days this far apart
+# share one, so stray times never make more folders than this.
+DAY_FOLDERS = 1024
+
+
+def _day_folder() -> Column:
+    return F.pmod(F.floor(F.col("utc_time") / MS_PER_DAY), F.lit(DAY_FOLDERS)).cast("int")
+
+
+def stored_tweets(spark: SparkSession, root: str, days: list[int | None] | None = None) -> DataFrame:
+    """The stored message table, or only its rows in the day folders ``days``.
 
     A merge only ever adds rows, so each version holds just the rows its
-    merge added, and nothing already stored is rewritten.
+    merge added, and nothing already stored is rewritten. Versions and days are
+    both partitions of one table; those not committed are never read.
     """
-    paths = [f"{root.rstrip('/')}/{v}/tweets" for v in committed_versions(spark, root)]
-    if not paths:
+    versions = committed_versions(spark, root)
+    if not versions:
         return spark.createDataFrame([], TWEET_SCHEMA)
-    return spark.read.schema(TWEET_SCHEMA).parquet(*paths)
+    schema = StructType([*TWEET_SCHEMA.fields, StructField("version", StringType()), StructField("day", IntegerType())])
+    rows = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/tweets").where(F.col("version").isin(versions))
+    if days is not None:
+        known = F.col("day").isin([d for d in days if d is not None])
+        rows = rows.where(known | F.col("day").isNull() if None in days else known)
+    return rows.select(*TWEET_COLUMNS)
+
+
+def _write_day_folders(rows: DataFrame, version: str) -> str:
+    """Write ``rows`` as the part of the stored table that ``version`` adds; returns its folder."""
+    root, name = version.rsplit("/", 1)
+    path = f"{root}/tweets/version={name}"
+    # Rebalancing gives a small day one file and splits a large one among tasks.
+    rows.withColumn("day", _day_folder()).hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
+    return path
+
+
+def store_tweets(tweets: DataFrame, root: str) -> None:
+    """Start the stored message table under ``root`` with ``tweets``, without their copies."""
+    first = next_version_dir(tweets.sparkSession, root)
+    _write_day_folders(dedupe.dedupe_tweets(tweets), first)
+    commit_version(tweets.sparkSession, first)
 
 
 def merge_into(spark: SparkSession, root: str, source: DataFrame) -> DataFrame:
     """Upsert ``source`` rows into the stored message table under ``root``.
 
     The stored table is kept free of copies, so a merge anti-joins the
-    distinct new rows against it and commits only the rows it lacks as a new
-    version. Merging the same rows again finds nothing to add and commits
+    distinct new rows against the days they fall on and commits only the rows
+    it lacks as a new version. Merging the same rows again finds nothing to add and commits
     nothing; a merge stopped before its commit leaves an ignored folder.
     """
-    target = stored_tweets(spark, root)
-    added = dedupe.new_rows(source, target)
+    days = [r[0] for r in source.select(_day_folder()).distinct().collect()]  # DAY_FOLDERS at most
+    added = dedupe.new_rows(source, stored_tweets(spark, root, days))
     version = next_version_dir(spark, root)
-    if write_parquet(added, f"{version}/tweets").isEmpty():
-        return target
-    commit_version(spark, version)
+    if list_subdirs(spark, _write_day_folders(added, version)):
+        commit_version(spark, version)
     return stored_tweets(spark, root)
 
 
@@ -150,9 +215,7 @@ def merge_tweet_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     root = state_dir or new_run_dir(spark, "merge_tweet_lines", out_dir)
     if not committed_versions(spark, root):
-        first = next_version_dir(spark, root)
-        write_parquet(dedupe.dedupe_tweets(read_tweets(spark, tables_dir)), f"{first}/tweets")
-        commit_version(spark, first)
+        store_tweets(read_tweets(spark, tables_dir), root)
     source = valid_tweets(parse_lines(read_tweet_lines(spark, tables_dir)), keep=())
     return merge_into(spark, root, source)
 
@@ -269,6 +332,13 @@ INGEST_TWEET_LINES_SQL = VALID_LINES_SQL
 
 QUARANTINE_SQL = REJECTED_LINES_SQL
 
+STRICT_FILE_LOAD_SQL = f"""
+SELECT file_name, count(*) AS line_count, count(reason) AS bad_count, count(reason) = 0 AS loaded,
+       min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_line_no,
+       arg_min(reason, line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_reason
+FROM ({PARSED_LINES_SQL}) GROUP BY 1
+"""
+
 LATE_LINES_PER_FILE_SQL = f"""
 WITH v AS ({VALID_LINES_SQL}),
 t AS (

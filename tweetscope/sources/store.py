@@ -1,6 +1,6 @@
 """Where jobs put their outputs, and how they read them back.
 
-Jobs never delete anything. Each run writes into a fresh folder
+Jobs never delete what another run wrote. Each run writes into a fresh folder
 ``<root>/<name>/run-<utc time>-<random>``; a job marks the folder ``_COMPLETE``
 after its last output, and the newest complete run is the current output. This
 keeps reruns after a lost executor or a stopped job safe: a half-written run is
@@ -150,6 +150,20 @@ def version_dir(root: str, number: int) -> str:
     return f"{root.rstrip('/')}/v-{number:06d}-{uuid.uuid4().hex[:8]}"
 
 
+_committed_here: set[str] = set()
+
+
+def remove_version(spark: SparkSession, version: str) -> None:
+    """Remove a version that this process committed itself and has since replaced."""
+    if version not in _committed_here or latest_version(spark, version.rsplit("/", 1)[0]) == version:
+        raise ValueError(f"not a replaced version of this process: {version}")
+    root, name = version.rsplit("/", 1)
+    for path in (f"{root}/{COMMITS}/{name.split('-')[1]}", version):
+        fs, hpath = _fs(spark, path)
+        fs.delete(hpath, True)
+    _committed_here.discard(version)
+
+
 def commit_version(spark: SparkSession, version: str) -> None:
     """Make a written version visible; fails if its number was committed before.
 
@@ -168,3 +182,4 @@ def commit_version(spark: SparkSession, version: str) -> None:
     no_options = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
     files = hadoop.FileContext.getFileContext(fs.getUri(), context._jsc.hadoopConfiguration())
     files.rename(fs.makeQualified(draft), fs.makeQualified(commit), no_options)
+    _committed_here.add(version)

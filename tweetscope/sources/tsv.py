@@ -84,6 +84,17 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     return staged.select(*keep, "reason", *typed)
 
 
+def training_fields(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """Add ``place_name`` and ``tweet_text`` of each line, verbatim; both null if it ends before the text.
+
+    All other fields are ignored, sound or not.
+    """
+    place, text = TWEET_COLUMNS.index("place_name"), TWEET_COLUMNS.index("tweet_text")
+    fields = F.split(_strip_cr(F.col(text_col)), "\t", -1)
+    whole = F.size(fields) > text
+    return lines.withColumns({"place_name": F.when(whole, fields[place]), "tweet_text": F.when(whole, fields[text])})
+
+
 def valid_tweets(parsed: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed rows of the valid lines, with the chosen line columns in front."""
     return parsed.where(F.col("reason").isNull()).select(*keep, *TWEET_COLUMNS)
@@ -209,3 +220,11 @@ SELECT file_name, line_no, {', '.join(TWEET_COLUMNS)} FROM ({PARSED_LINES_SQL})
 REJECTED_LINES_SQL = f"""
 SELECT file_name, line_no, line, reason FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL
 """
+
+# Lines long enough to hold a place and a text.
+TRAINING_LINES_SQL = f"""
+SELECT f[{TWEET_COLUMNS.index("place_name") + 1}] AS place_name, f[{TWEET_COLUMNS.index("tweet_text") + 1}] AS tweet_text
+FROM (SELECT string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, chr(9)) AS f
+      FROM tweet_lines)
+WHERE len(f) > {TWEET_COLUMNS.index("tweet_text")}
+"""
