@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetscope.llm import decontamination, line_dedup, mixing, simhash, toxicity
-from tweetscope.llm.texts import stored
+from tweetscope.llm.texts import stored, with_own_columns
 
 
 def _with_length(documents: DataFrame) -> DataFrame:
@@ -26,18 +26,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Lines found in several documents stay only in the last of them."""
-    return _with_length(line_dedup.drop_shared_lines(docs).select(*docs.columns))
+    return _with_length(with_own_columns(docs, line_dedup.drop_shared_lines))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies stays."""
-    return simhash.keep_one_of_each_group(docs)
+    return with_own_columns(docs, simhash.keep_one_of_each_group)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a passage of a benchmark item go."""
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    return decontamination.find_passages(docs, benchmark).where("n_hit = 0").select(*docs.columns)
+    return with_own_columns(docs, lambda own: decontamination.find_passages(own, benchmark).where("n_hit = 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -138,9 +138,10 @@ def take_words(documents: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
 def mixed_texts(taken: DataFrame) -> DataFrame:
     """The mix itself: one row for each copy of a document, with the text taken.
 
-    Adds ``copy`` (from 0). A document that is cut keeps its first words and
-    the white space between them.
+    Adds ``copy`` (from 0), in place of an input column of that name. A document
+    that is cut keeps its first words and the white space between them.
     """
+    taken = taken.drop(*[c for c in taken.columns if c.lower() == "copy"])
     copies = F.ceil(F.try_divide("taken", "size")).cast("int")
     rows = taken.where(F.col("taken") > 0).select("*", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"))
     left = F.least(F.col("size"), F.col("taken") - F.col("copy") * F.col("size")).cast("int")

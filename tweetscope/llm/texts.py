@@ -59,6 +59,17 @@ def map_columns(
     return read.mapInArrow(run, schema)
 
 
+def with_own_columns(documents: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Documents changed or filtered by ``work``, in the columns they came with.
+
+    ``work`` sees all columns but the id, text and source under other names, so
+    what it adds never replaces a column of the documents.
+    """
+    aside = {c: c if c.lower() in ("doc_id", "text", "source") else f"_own{i}" for i, c in enumerate(documents.columns)}
+    done = work(documents.select([_quoted(c).alias(name) for c, name in aside.items()]))
+    return done.select([F.col(name).alias(c) for c, name in aside.items()])
+
+
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetscope.llm.texts import in_fold, labelled_sample, map_columns, read_documents, read_labels
+from tweetscope.llm.texts import in_fold, labelled_sample, map_columns, read_documents, read_labels, with_own_columns
 
 # Labelled documents of each label that the model is fitted on, at most.
 SAMPLE_PER_LABEL = 4000
@@ -196,7 +196,7 @@ def _training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_toxic(documents: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that a model trained on the stored toxicity labels doesn't reject."""
     model = train_toxicity(documents, _training_labels(documents.sparkSession, tables_dir))
-    return score_texts(documents, model).where("predicted = 0").select(*documents.columns)
+    return with_own_columns(documents, lambda docs: score_texts(docs, model).where("predicted = 0"))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
