@@ -161,6 +161,31 @@ def test_planted_passages_are_found(spark):
     assert all(r.similarity >= 0.9 and r.end_word - r.start_word >= 50 for r in found)
 
 
+@pytest.mark.parametrize("equal, changed, rest", [(30, 6, 23), (49, 1, 3), (45, 6, 4), (4, 6, 45)])
+def test_passages_reach_over_edits(equal, changed, rest):
+    a = bytes(range(equal + changed + rest))
+    b = a[:equal] + bytes(range(200, 200 + changed)) + a[equal + changed:]
+    seed = 0 if equal > rest else equal + changed
+    assert passages.align(a, b, [(seed, seed)]) == [(0, len(a), 0, len(a), equal + rest)]
+
+
+def test_longest_similar_ranges_match_brute_force():
+    for _ in range(300):
+        runs, i, j = [], 0, 0
+        for _ in range(rnd.randint(1, 12)):
+            n = rnd.randint(1, 12)
+            runs.append((i, j, n))
+            i, j = i + n + rnd.randint(0, 4), j + n + rnd.randint(0, 4)
+        lengths = [0]
+        for k, (a0, b0, _) in enumerate(runs):
+            for m in range(k, len(runs)):
+                length = max(runs[m][0] + runs[m][2] - a0, runs[m][1] + runs[m][2] - b0)
+                if sum(run[2] for run in runs[k:m + 1]) >= 0.8 * length - 1e-9 and length >= 20:
+                    lengths.append(length)
+        got = [max(runs[m][s] + runs[m][2] - runs[k][s] for s in (0, 1)) for k, m in passages._similar_ranges(runs, 20, 0.8)]
+        assert max(got, default=0) == max(lengths)
+
+
 def test_trees_learn_and_obey_constraints():
     x = np.random.default_rng(3).normal(size=(3000, 3))
     y = (x[:, 0] - x[:, 1] + 0.3 * np.sin(9 * x[:, 1]) > 0).astype(float)
