@@ -169,6 +169,15 @@ def test_passages_reach_over_edits(equal, changed, rest):
     assert passages.align(a, b, [(seed, seed)]) == [(0, len(a), 0, len(a), equal + rest)]
 
 
+def test_passages_with_evenly_spread_edits_are_found(spark):
+    texts = []
+    for _ in range(40):
+        passage = words(60)
+        texts += [" ".join(passage), " ".join("changed" if i % 6 == 5 else w for i, w in enumerate(passage))]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in found} == {(i + 1, i) for i in range(0, 80, 2)}
+
+
 def test_longest_similar_ranges_match_brute_force():
     for _ in range(300):
         runs, i, j = [], 0, 0
