@@ -178,6 +178,15 @@ def test_passages_with_evenly_spread_edits_are_found(spark):
     assert {(r.doc_id, r.other_doc_id) for r in found} == {(i + 1, i) for i in range(0, 80, 2)}
 
 
+def test_passages_of_common_pieces_are_found(spark):
+    pieces = [words(30) for _ in range(2)]
+    join = pieces[0][-8:] + pieces[1][:8]
+    texts = [words(20) + pieces[0] + words(20), words(20) + pieces[1] + words(20), words(20) + join + words(20)]
+    texts += [words(20) + pieces[0] + pieces[1] + words(20) for _ in range(2)]
+    found = passages.repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert [(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found] == [(4, 3, 20, 80)]
+
+
 def test_longest_similar_ranges_match_brute_force():
     for _ in range(300):
         runs, i, j = [], 0, 0
