@@ -187,6 +187,15 @@ def test_passages_of_common_pieces_are_found(spark):
     assert [(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found] == [(4, 3, 20, 80)]
 
 
+def test_every_copy_within_a_document_is_found(spark):
+    passage = words(60)
+    texts = [words(10) + passage + words(10), [w for _ in range(3) for w in words(40) + passage], ["same"] * 400, ["same"] * 400]
+    found = passages.repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert sorted((r.start_word, r.end_word) for r in found if r.doc_id == 1) == [(40, 100), (140, 200), (240, 300)]
+    same = [r for r in found if r.doc_id == 3]
+    assert len(same) < 20 and {i for r in same for i in range(r.start_word, r.end_word)} == set(range(400))
+
+
 def test_longest_similar_ranges_match_brute_force():
     for _ in range(300):
         runs, i, j = [], 0, 0
