@@ -249,6 +249,12 @@ def test_compression_tells_kinds_apart():
     assert all(model.score(t) >= 0.7 for t in good[100:]) and all(model.score(t) < 0.7 for t in bad[100:])
 
 
+def test_dictionaries_learn_from_whole_texts():
+    texts = [" ".join(words(1500) + ["order these pills today"] * 20) for _ in range(60)]
+    assert b"these pills" not in " ".join(texts[0].split()[:700]).encode()
+    assert b"these pills" in compression._dictionary(texts)
+
+
 def test_fingerprint_of_few_words():
     assert simhash.fingerprint(None) == simhash.fingerprint(" \n") == 0
     assert simhash.fingerprint("One  TWO") == xxhash.xxh64_intdigest(b"one two", 42)

@@ -27,8 +27,8 @@ FOLDS, HELD_OUT = 4, 2
 
 DICTIONARY_BYTES = 32_768
 LEVEL = 3
-# The part of a training text that a dictionary is built from.
-DICTIONARY_TEXT_BYTES = 4_000
+# Training texts are cut into pieces of this size, all of which count.
+DICTIONARY_PIECE_BYTES = 4_000
 
 
 @dataclass
@@ -77,7 +77,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 30
 
 def _dictionary(texts: list[str]) -> bytes:
     """A trained dictionary; few or short texts allow only a smaller one."""
-    samples = [text.encode()[:DICTIONARY_TEXT_BYTES] for text in texts if text]
+    samples = [data[i:i + DICTIONARY_PIECE_BYTES] for data in (text.encode() for text in texts if text)
+               for i in range(0, len(data), DICTIONARY_PIECE_BYTES)]
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 4)
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
