@@ -48,6 +48,14 @@ def test_near_copies_match_brute_force(spark):
         assert {tuple(r) for r in simhash.link_fingerprints(table, crowd=crowd).collect()} == want
 
 
+def test_one_block_of_shared_lines_is_held_at_a_time(spark):
+    lines = [" ".join(words(8)) for _ in range(40)]
+    docs = documents(spark, ["\n".join(lines)] * 4)
+    result = line_dedup.drop_shared_lines(docs, hashes_per_shard=10, max_block_bytes=1)
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted((r.doc_id, r.n_dropped) for r in result.collect()) == [(0, 40), (1, 40), (2, 40), (3, 0)]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(50, 60)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}

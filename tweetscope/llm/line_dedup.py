@@ -9,13 +9,13 @@ fingerprints, document counts and keepers in slot order. Documents look their
 lines up in these arrays, so texts are never shuffled.
 
 The arrays are broadcast in blocks of bounded size. An index larger than one
-block takes one pass over the documents for each block.
+block takes one pass over the documents for each block; what a pass finds is
+stored before the next block is read, so only one block is held at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -121,18 +121,17 @@ def line_index(lines: DataFrame, hashes_per_shard: int = HASHES_PER_SHARD) -> Da
         _build_shard, SHARD_DDL)
 
 
-def _blocks(index: DataFrame, max_bytes: int) -> Iterator[list]:
-    """Shards in lists of at most ``max_bytes`` of arrays (one shard at least)."""
-    sizes = index.select("shard", F.length("fingerprints").alias("n")).orderBy("shard").toLocalIterator()
-    block, held = [], 0
-    for row in sizes:
+def _blocks(index: DataFrame, max_bytes: int) -> list[list[int]]:
+    """Numbers of the shards in lists of at most ``max_bytes`` of arrays (one shard at least)."""
+    blocks, held = [[]], 0
+    for row in index.select("shard", F.length("fingerprints").alias("n")).orderBy("shard").toLocalIterator():
         size = int(row["n"] * 2.8)
-        if block and held + size > max_bytes:
-            yield index.where(F.col("shard").isin(block)).collect()
-            block, held = [], 0
-        block.append(row["shard"])
+        if blocks[-1] and held + size > max_bytes:
+            blocks.append([])
+            held = 0
+        blocks[-1].append(row["shard"])
         held += size
-    yield index.where(F.col("shard").isin(block)).collect()
+    return blocks
 
 
 class _Probe:
@@ -168,11 +167,14 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     spark = documents.sparkSession
     index = stored(line_index(stored(shared_lines(documents, min_documents, min_chars), "shared-lines"),
                               hashes_per_shard), "line-index")
-    blocks = [spark.sparkContext.broadcast(block) for block in _blocks(index, max_block_bytes)]
+    *earlier, final = _blocks(index, max_block_bytes)
+    read = lambda block: spark.sparkContext.broadcast(index.where(F.col("shard").isin(block)).collect())
     result = documents
-    for i, block in enumerate(blocks):
-        result = _drop_pass(result, block, min_chars, first=i == 0, last=i == len(blocks) - 1)
-    return result
+    for i, numbers in enumerate(earlier):
+        block = read(numbers)
+        result = stored(_drop_pass(result, block, min_chars, first=i == 0, last=False), "marked-lines")
+        block.destroy()
+    return _drop_pass(result, read(final), min_chars, first=not earlier, last=True)
 
 
 def _drop_pass(documents: DataFrame, block, min_chars: int, first: bool, last: bool) -> DataFrame:
