@@ -74,13 +74,13 @@ def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "") -> DataFrame:
     """Write an intermediate table to the shared output folder and read it back.
 
     The written files cut the lineage, so losing an executor later never
     repeats the work above them.
     """
-    return write_parquet(df, f"{output_root(df.sparkSession)}/{name}/{uuid.uuid4().hex}")
+    return write_parquet(df, f"{output_root(df.sparkSession)}/{name}/{uuid.uuid4().hex}", compression=compression)
 
 
 def read_documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:

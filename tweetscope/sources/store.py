@@ -90,7 +90,7 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, False).close()
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), compression: str = "") -> DataFrame:
     """Write ``df`` to a new folder and return the table read back from it.
 
     Reading back cuts the lineage, so callers that write a result and then
@@ -99,7 +99,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(path, compression=compression or None)
     return df.sparkSession.read.parquet(path)
 
 
