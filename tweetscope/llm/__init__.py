@@ -13,6 +13,9 @@ job of ``(spark, tables_dir)`` that applies it to the stored tables:
 * ``passages``         passages that repeat across documents, edits allowed
 * ``line_dedup``       lines that many documents share
 * ``token_counts``     token counts from a compiled transducer
+* ``piece_codec``      encoding and decoding with a piece vocabulary
+* ``token_alignment``  how the tokens of two tokenizers correspond
+* ``whitening``        whitened embeddings from exact sums
 
 Nothing outside this package imports it.
 """

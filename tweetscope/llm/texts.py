@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -87,6 +88,11 @@ def read_documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataF
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet").select(*columns)
 
 
+def vocabulary_path(name: str) -> str:
+    """Path of a tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def read_labels(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
     """Labelled document ids as (doc_id, label)."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
