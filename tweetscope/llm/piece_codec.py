@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tweetscope.llm.texts import map_columns, read_documents, vocabulary_path
 from tweetscope.llm.token_counts import SPACE
 
-# Characters merged side by side.
-BLOCK_CHARS = 1_000_000
+# Texts merged side by side.
+BLOCK_BYTES = 1_000_000
 PAIR_BITS = 22
 # Longer words are cut, as each round reads all symbols of the words still open.
 LONG_WORD = 512
@@ -239,16 +239,7 @@ class PieceCodec:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, with begin and end ids (null: as empty)."""
-        out: list[np.ndarray] = []
-        block, size = [], 0
-        for text in texts:
-            block.append(SPACE + text.replace(" ", SPACE) if text else "")
-            size += len(block[-1])
-            if size >= BLOCK_CHARS:
-                out += self._encode_block(block)
-                block, size = [], 0
-        if block:
-            out += self._encode_block(block)
+        out = self._encode_block([SPACE + text.replace(" ", SPACE) if text else "" for text in texts])
         return [np.concatenate([[self.begin], ids, [self.end]]).astype("<u4") for ids in out]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -278,7 +269,7 @@ def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
         codec = _codec(model_path)
         return lambda batch: {"ids": [ids.tobytes() for ids in codec.encode(batch["text"])]}
 
-    return map_columns(documents, make, ["text"], "ids binary", ("text",))
+    return map_columns(documents, make, ["text"], "ids binary", ("text",), bytes_at_once=BLOCK_BYTES)
 
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -290,7 +281,7 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
         codec = _codec(model_path)
         return lambda batch: {"text": [codec.decode(np.frombuffer(ids or b"", "<u4")) for ids in batch["ids"]]}
 
-    return map_columns(encoded, make, ["ids"], "text string")
+    return map_columns(encoded, make, ["ids"], "text string", bytes_at_once=BLOCK_BYTES)
 
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,6 +33,7 @@ def map_columns(
     inputs: list[str],
     added: str,
     drop: tuple[str, ...] = (),
+    bytes_at_once: int | None = None,
 ) -> DataFrame:
     """Append columns computed in Python from batches of the ``inputs`` columns.
 
@@ -38,6 +41,7 @@ def map_columns(
     inputs of a batch (lists by column name) into the new columns. ``added``
     gives their names and types as DDL. A new column replaces one of the same
     name (compared without case); ``drop`` names inputs not worth sending back.
+    Given ``bytes_at_once``, larger batches are worked on in slices of about that size.
     """
     new = StructType.fromDDL(added)
     gone = {f.name.lower() for f in new} | {c.lower() for c in drop}
@@ -48,7 +52,7 @@ def map_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
+        for batch in batches if bytes_at_once is None else slices(batches, bytes_at_once):
             if not batch.num_rows:
                 continue
             n = len(kept)
@@ -60,6 +64,19 @@ def map_columns(
     return read.mapInArrow(run, schema)
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows of each batch in slices of about ``size`` bytes of text or binary data, a longer row by itself."""
+    for batch in batches:
+        held = np.zeros(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+                held += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        number = np.cumsum(held) // size
+        starts = [0, *(np.flatnonzero(np.diff(number)) + 1), batch.num_rows]
+        for start, end in zip(starts, starts[1:]):
+            yield batch.slice(start, end - start)
+
+
 def with_own_columns(documents: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Documents changed or filtered by ``work``, in the columns they came with.
 

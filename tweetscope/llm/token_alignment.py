@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tweetscope.llm.texts import map_columns, read_documents, stored, vocabulary_path
+from tweetscope.llm.texts import map_columns, read_documents, slices, stored, vocabulary_path
 from tweetscope.llm.token_counts import SPACE
 
 # Tokens of one text that a single place in the vectors walks over.
 STRIDE = 512
-# Characters tokenized and aligned at once.
-BLOCK_CHARS = 1_000_000
+# Texts tokenized and aligned at once, and links whose pairs are numbered together.
+BLOCK_BYTES = 1_000_000
+PACK_BYTES = 8_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -148,24 +149,18 @@ def align_texts(documents: DataFrame, path_a: str, path_b: str) -> DataFrame:
         pair = _loaded[path_a, path_b]
 
         def aligned(batch):
-            out, block, size = [], [], 0
-            for text in batch["text"]:
-                block.append(text)
-                size += len(text or "")
-                if size >= BLOCK_CHARS:
-                    out += pair.align(block)
-                    block, size = [], 0
-            out += pair.align(block)
-            return {c: [row[c] for row in out] for c in ("n_a", "n_b", "n_groups", "groups", "links")}
+            found = pair.align(batch["text"])
+            return {c: [row[c] for row in found] for c in ("n_a", "n_b", "n_groups", "groups", "links")}
         return aligned
 
-    return map_columns(documents, make, ["text"], "n_a bigint, n_b bigint, n_groups bigint, groups string, links binary", ("text",))
+    return map_columns(documents, make, ["text"], "n_a bigint, n_b bigint, n_groups bigint, groups string, links binary",
+                       ("text",), bytes_at_once=BLOCK_BYTES)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the pairs within each batch; its first row carries the list of them."""
+    """Number the pairs within slices of each batch; the first row of a slice carries the list of them."""
     task = TaskContext.get().partitionId()
-    for number, batch in enumerate(batches):
+    for number, batch in enumerate(slices(batches, PACK_BYTES)):
         links = batch.column(1).to_pylist()
         ids = np.frombuffer(b"".join(link or b"" for link in links), "<u4").reshape(-1, 2).astype(np.int64)
         pairs, codes, totals = np.unique(ids[:, 0] << 32 | ids[:, 1], return_inverse=True, return_counts=True)
