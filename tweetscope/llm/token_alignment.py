@@ -13,6 +13,7 @@ distinct pairs for each batch of documents, and only such lists ask for the coun
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -45,6 +46,8 @@ class TokenPair:
     """A byte-level tokenizer (A) and a SentencePiece model with byte fallback (B)."""
 
     def __init__(self, path_a: str, path_b: str) -> None:
+        # Tasks run side by side already; more threads in each only cost memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_file(path_a)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
