@@ -83,13 +83,17 @@ def test_alignment_matches_brute_force(spark, monkeypatch, stride):
     assert token_alignment.rate_links(token_alignment.align_texts(docs.limit(0), *files)).collect() == []
 
 
-def test_byte_level_ids_match_library():
+def test_byte_level_ids_match_library(monkeypatch):
     tokenizer = Tokenizer.from_file(path("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     pair = token_alignment.TokenPair(path("byte_bpe_50k.json"), path("piece_bpe_32k.model"))
-    (ids, none), _ = pair.tokens(["a <|endoftext|> é", "a▁b"])
-    assert ids == tokenizer.encode(" a <|endoftext|> é", add_special_tokens=False).ids
-    assert none == []  # B writes a space for the mark, so the two spell different bytes
+    letters = [c for c in LETTERS if c != "▁"] + ["'s", "\xa0", "12", "½", "<|endoftext|>", "\u0301", "\x85"]
+    texts = ["".join(rnd.choice(letters) for _ in range(60)) for _ in range(2000)]
+    want = [encoded.ids for encoded in tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+    assert pair.tokens(texts)[0] == want
+    monkeypatch.setattr(token_alignment, "LONG_TEXT", 10)
+    assert pair.tokens(texts)[0] == want
+    assert pair.tokens(["a▁b"]) == ([[]], [[]])  # B writes a space for the mark, so the two spell different bytes
 
 
 @pytest.mark.parametrize("low, high", [(-3, 4), (-500, 70_000), (-(2**62), 2**62)])

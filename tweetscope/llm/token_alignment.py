@@ -13,13 +13,13 @@ distinct pairs for each batch of documents, and only such lists ask for the coun
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ STRIDE = 512
 # Texts tokenized and aligned at once, and links whose pairs are numbered together.
 BLOCK_BYTES = 1_000_000
 PACK_BYTES = 8_000_000
+# How byte-level vocabularies cut a text before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Characters of a text from which on the slower of two encoders takes it.
+LONG_TEXT = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -46,8 +50,6 @@ class TokenPair:
     """A byte-level tokenizer (A) and a SentencePiece model with byte fallback (B)."""
 
     def __init__(self, path_a: str, path_b: str) -> None:
-        # Tasks run side by side already; more threads in each only cost memory.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_file(path_a)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
@@ -57,21 +59,30 @@ class TokenPair:
             self.bytes_a[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in range(self.b.vocab_size())]
+        # The same ids at a fifth of the time; its search for words fails on millions of spaces in a row.
+        special = {i for i, token in self.a.get_added_tokens_decoder().items() if token.special}
+        ranks = {token: i for i, token in enumerate(self.bytes_a) if i not in special}
+        self.fast_a = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.length_a, self.length_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
         # Ids as text, followed by what separates them: within a side, after A's side, after a group.
         self.written = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in ",|;"]
 
+    def _encode_a(self, text: str) -> list[int]:
+        if len(text) > LONG_TEXT:
+            return self.a.encode(text, add_special_tokens=False).ids
+        return self.fast_a.encode_ordinary(text)
+
     def tokens(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of each text by both; none where the two don't spell a space and the text."""
         filled = [i for i, text in enumerate(texts) if text]
         a, b = [[] for _ in texts], [[] for _ in texts]
-        ids_a = self.a.encode_batch_fast([" " + texts[i] for i in filled], add_special_tokens=False)
+        ids_a = [self._encode_a(" " + texts[i]) for i in filled]
         ids_b = self.b.encode([texts[i] for i in filled], num_threads=1)
         for i, encoded, pieces in zip(filled, ids_a, ids_b):
             want = (" " + texts[i]).encode()
-            if (b"".join(map(self.bytes_a.__getitem__, encoded.ids)) == want
+            if (b"".join(map(self.bytes_a.__getitem__, encoded)) == want
                     and b"".join(map(self.bytes_b.__getitem__, pieces)) == want):
-                a[i], b[i] = encoded.ids, pieces
+                a[i], b[i] = encoded, pieces
         return a, b
 
     def align(self, texts: list[str | None]) -> list[dict]:
