@@ -266,3 +266,17 @@ def test_dictionaries_learn_from_whole_texts():
 def test_fingerprint_of_few_words():
     assert simhash.fingerprint(None) == simhash.fingerprint(" \n") == 0
     assert simhash.fingerprint("One  TWO") == xxhash.xxh64_intdigest(b"one two", 42)
+
+
+def test_passages_made_of_common_pieces(spark):
+    """Copies whose halves earlier documents hold as well, edited at the joint, are still found."""
+    texts, pairs = [], []
+    for _ in range(40):
+        left, right = words(30), words(30)
+        edited = left[:-1] + words(1) + words(1) + right[1:]
+        first = len(texts)
+        texts += [left + words(40), right + words(40), words(20) + left + right, edited + words(20)]
+        pairs.append((first + 3, first + 2))
+    found = passages.repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert len({(r.doc_id, r.other_doc_id) for r in found} & set(pairs)) >= 36
+    assert all(r.similarity >= 0.8 for r in found)
