@@ -54,9 +54,9 @@ def _packed(steps: np.ndarray) -> bytes:
     raise AssertionError("64 bits hold every entry")
 
 
-def _matrix(packed: list[bytes], dimensions: int) -> np.ndarray:
+def _matrix(packed: list[bytes]) -> np.ndarray:
     """Packed vectors as rows; shorter ones end in zeros."""
-    rows = np.zeros((len(packed), dimensions), np.int64)
+    rows = np.zeros((len(packed), max((len(data) - 1) // data[0] for data in packed)), np.int64)
     for row, data in zip(rows, packed):
         values = np.frombuffer(data, f"<i{data[0]}", offset=1)
         row[:len(values)] = values
@@ -138,24 +138,23 @@ def fit_whitening(embeddings: DataFrame, column: str = "embedding", components:
         return lambda batch: {"packed": [None if s is None else _packed(s) for s in to_steps(batch[column])]}
 
     distinct = map_columns(embeddings.select(column), pack, [column], "packed binary", (column,)).where("packed IS NOT NULL").distinct()
-    dimensions = distinct.agg(F.max((F.octet_length("packed") - 1) / F.ascii(F.substring("packed", 1, 1).cast("string")))).first()[0]
-    if dimensions is None:
-        return None
-    dimensions = int(dimensions)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, sums, products = 0, np.zeros(dimensions, object), np.zeros((dimensions, dimensions), object)
+        n, sums, products = 0, np.zeros(0, object), np.zeros((0, 0), object)
         for batch in batches:
             packed = batch.column(0).to_pylist()
             for start in range(0, len(packed), BLOCK):
-                rows = _matrix(packed[start:start + BLOCK], dimensions)
-                n += len(rows)
+                rows = _matrix(packed[start:start + BLOCK])
+                n, dimensions = n + len(rows), rows.shape[1]
+                more = max(dimensions - len(sums), 0)
+                sums, products = np.pad(sums, (0, more)), np.pad(products, (0, more))
                 if dimensions:
                     block_sums, block_products = cross_products(rows)
-                    sums += block_sums
-                    products += block_products
+                    sums[:dimensions] += block_sums
+                    products[:dimensions, :dimensions] += block_products
         if not n:
             return
+        dimensions = len(sums)
         i, j = np.triu_indices(dimensions)
         keys = np.stack([np.append(i, np.full(dimensions + 1, -1)), np.append(j, np.arange(-1, dimensions))]).astype(np.int32)
         values = [*products[i, j], n, *sums]
@@ -166,8 +165,12 @@ def fit_whitening(embeddings: DataFrame, column: str = "embedding", components:
 
     schema = "i int, j int, " + ", ".join(f"limb{k} bigint" for k in range(LIMBS))
     added = distinct.mapInArrow(add, schema).groupBy("i", "j").agg(*(F.sum(f"limb{k}").alias(f"limb{k}") for k in range(LIMBS)))
+    collected = added.collect()
+    if not collected:
+        return None
+    dimensions = max(j for _, j, *_ in collected) + 1
     products, sums = np.zeros((dimensions, dimensions), object), [0] * (dimensions + 1)
-    for i, j, *limbs in added.collect():
+    for i, j, *limbs in collected:
         value = sum(limb << LIMB_BITS * k for k, limb in enumerate(limbs))
         if i < 0:
             sums[j] = value  # the number of vectors comes last, at -1
