@@ -146,8 +146,10 @@ def fit_whitening(embeddings: DataFrame, column: str = "embedding", components:
             for start in range(0, len(packed), BLOCK):
                 rows = _matrix(packed[start:start + BLOCK])
                 n, dimensions = n + len(rows), rows.shape[1]
-                more = max(dimensions - len(sums), 0)
-                sums, products = np.pad(sums, (0, more)), np.pad(products, (0, more))
+                if dimensions > len(sums):
+                    wider_sums, wider_products = np.zeros(dimensions, object), np.zeros((dimensions, dimensions), object)
+                    wider_sums[:len(sums)], wider_products[:len(sums), :len(sums)] = sums, products
+                    sums, products = wider_sums, wider_products
                 if dimensions:
                     block_sums, block_products = cross_products(rows)
                     sums[:dimensions] += block_sums
