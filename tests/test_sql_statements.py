@@ -6,7 +6,8 @@ import duckdb
 import pytest
 
 from tweetscope.operators import bayes, dedupe, geo, profile, reports, words
-from tweetscope.plans import classify, exploration, ingest
+from tweetscope.operators import posters as poster_rules
+from tweetscope.plans import classify, exploration, ingest, posters
 from tweetscope.streaming import jobs as streaming
 
 CASES = [
@@ -67,6 +68,9 @@ CASES = [
     ("strict_file_load", ingest.strict_file_load, ingest.STRICT_FILE_LOAD_SQL),
     ("streaming_peak_local_hour", streaming.streaming_peak_local_hour, geo.PEAK_LOCAL_HOUR_SQL),
     ("map_density_levels", exploration.map_density_levels, geo.MAP_DENSITY_LEVELS_SQL),
+    ("offsets_filled", posters.offsets_filled, poster_rules.OFFSETS_FILLED_SQL),
+    ("poster_sessions", streaming.poster_sessions, poster_rules.POSTER_SESSIONS_SQL),
+    ("poster_history", posters.poster_history, posters.POSTER_HISTORY_SQL),
     ("city_words_report", exploration.city_words_report, words.CITY_WORDS_REPORT_SQL),
     ("exploration_reports", exploration.exploration_reports, exploration.EXPLORATION_REPORTS_SQL),
     ("tsv_roundtrip", ingest.tsv_roundtrip, ingest.TSV_ROUNDTRIP_SQL),

@@ -183,3 +183,27 @@ def commit_version(spark: SparkSession, version: str) -> None:
     files = hadoop.FileContext.getFileContext(fs.getUri(), context._jsc.hadoopConfiguration())
     files.rename(fs.makeQualified(draft), fs.makeQualified(commit), no_options)
     _committed_here.add(version)
+
+
+# -- tables stored as changes -----------------------------------------------------
+#
+# A version may hold only what changed. Now and then one holds everything again:
+# a base, marked by a file, from which readers start.
+
+BASE_MARKER = "_BASE"
+# Versions of changes after a base before a new base is written.
+COMPACT_AFTER = 16
+
+
+def since_base(spark: SparkSession, root: str) -> list[str]:
+    """Committed versions from the newest base on (all of them if there is none)."""
+    paths = [f"{root.rstrip('/')}/{n}" for n in committed_versions(spark, root)]
+    bases = [i for i, p in enumerate(paths) if path_exists(spark, f"{p}/{BASE_MARKER}")]
+    return paths[bases[-1]:] if bases else paths
+
+
+def read_deltas(spark: SparkSession, paths: list[str], part: str, schema: str) -> DataFrame:
+    """The rows of one part of several versions together."""
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{p}/{part}" for p in paths])
