@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetscope.operators import geo, profile, reports, words
+from tweetscope.operators import geo, nearest, profile, reports, words
 from tweetscope.plans.output import columns_report, publish
 from tweetscope.sources.store import (
     commit_version,
@@ -364,6 +364,13 @@ def map_density_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.map_density_levels(read_tweets(spark, tables_dir))
 
 
+def nearest_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three places nearest to each message position, to suggest or check a message's place."""
+    tweets = read_tweets(spark, tables_dir)
+    positions = nearest.on_globe(tweets).select("latitude", "longitude").distinct()
+    return nearest.nearest_places(positions, nearest.place_centres(tweets))
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate ten commonest US words from a fixed-size sketch."""
     return words.approx_top_words(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir))
