@@ -55,7 +55,9 @@ OPERATORS = {
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_one_row_for_each_document(spark, name):
-    clashing = {c: F.lit("x") for c in ("Score", "size", "n_words", "items", "N_LINES", "fingerprint", "kept")}
+    clashing = {c: F.lit("x") for c in (
+        "Score", "size", "n_words", "items", "N_LINES", "fingerprint", "kept",
+        "_source", "_last", "_epochs", "_key", "_range", "_in_text", "_kept", "_f", "_row", "_own")}
     docs = spark.createDataFrame(ROWS, DDL).withColumns(clashing)
     got = OPERATORS[name](spark, docs).select("doc_id").collect()
     assert sorted((r[0] for r in got), key=str) == sorted((r[0] for r in ROWS), key=str)
@@ -76,7 +78,7 @@ def test_passages_of_odd_rows(spark):
 def test_odd_urls(spark):
     rules = spark.createDataFrame([("com", "/", "block"), ("com", "/", "allow")], "host string, path string, verdict string")
     pages = spark.createDataFrame([(1, "http://A.com/x", "y"), (1, "http://A.com/x", "y"), (None, None, "y"), (2, "://", "y"), (3, "no", "y")],
-                                  "page_id long, url string, Host string")
+                                  "page_id long, url string, Host string").withColumns({"_host": F.lit(1), "_path": F.lit(1), "key": F.lit(1)})
     got = [(r.page_id, r.host, r.path, r.verdict) for r in url_rules.judge_urls(pages, rules).collect()]
     assert sorted(got, key=str) == sorted([(1, "a.com", "/x", "block")] * 2 + [(None, "", "", "allow"), (2, "", "", "allow"), (3, "", "", "allow")], key=str)
     assert url_rules.judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == 5
@@ -84,5 +86,7 @@ def test_odd_urls(spark):
 
 
 def test_keeping_one_of_each_group(spark):
-    kept = simhash.keep_one_of_each_group(spark.createDataFrame(ROWS, DDL)).collect()
+    docs = spark.createDataFrame(ROWS, DDL).withColumns({c: F.lit("x") for c in ("_f", "_row", "_kept", "_own", "row")})
+    kept = simhash.keep_one_of_each_group(docs).collect()
+    assert {(r._f, r._row, r._kept, r._own, r.row) for r in kept} == {("x",) * 5}
     assert sorted((r.doc_id for r in kept), key=str) == [1, 2, 5, 5, None]  # empty texts are copies of each other

@@ -280,3 +280,19 @@ def test_passages_made_of_common_pieces(spark):
     found = passages.repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect()
     assert len({(r.doc_id, r.other_doc_id) for r in found} & set(pairs)) >= 36
     assert all(r.similarity >= 0.8 for r in found)
+
+
+def test_home_pages_spread_over_ranges(spark):
+    """All hosts under one parent look up the same key there, and still no range holds most of them."""
+    urls = spark.range(4000).selectExpr("concat('site', id, '.com') AS host", "'/' AS path")
+    rules = spark.createDataFrame([("com", "/", "allow"), ("site7.com", "/", "block")], "host string, path string, verdict string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would end in one range
+    try:
+        got = url_rules.match_rules(urls, rules)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r.rule, r.verdict): r.n for r in got.groupBy("rule", "verdict").agg({"*": "count"}).withColumnRenamed("count(1)", "n").collect()} == {
+        ("com/", "allow"): 3999, ("site7.com/", "block"): 1}
+    folder = max((f for f in got.inputFiles() if "url-ranges" in f), key=len).rsplit("/", 1)[0]
+    ranges = spark.read.parquet(folder).where("is_url = 1").groupBy("range").count().collect()
+    assert len(ranges) > 4 and max(r["count"] for r in ranges) < 8000 / 3

@@ -155,7 +155,7 @@ class _Probe:
 
 def drop_shared_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS,
                       hashes_per_shard: int = HASHES_PER_SHARD, max_block_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
-    """Remove shared lines from every document but the one with the largest id.
+    """Remove shared lines from every document but the one with the largest id, which must be a number.
 
     Adds ``n_lines`` (before) and ``n_dropped`` and replaces ``text``; other
     columns stay, and an input column named like an added one is replaced. A

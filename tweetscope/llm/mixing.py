@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tweetscope.llm.texts import read_documents, stored, word_count
+from tweetscope.llm.texts import read_documents, set_aside, stored, word_count
 
 # Relative weights of the sources in the order of their names, repeated.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -91,7 +91,7 @@ def take_words(documents: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     of the input named like an added one are replaced.
     """
     clash = [c for c in documents.columns if c.lower() in ("size", "source_size", "target", "taken")]
-    documents = documents.drop(*clash)
+    documents, own = set_aside(documents.drop(*clash), "doc_id", "text", "source")
     keyed = _keyed(documents, seed)
     narrow = stored(keyed.select("source", "_range", "_key", "size"), "mixing-keys")
     ranges = stored(narrow.groupBy("source", "_range").agg(F.sum("size").alias("_words")), "mixing-ranges")
@@ -131,7 +131,7 @@ def take_words(documents: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     )
     taken = F.col("_epochs") * F.col("size") + F.coalesce(fraction, F.lit(0))
     return of_source(keyed, rule).select(
-        *documents.columns, "size", "source_size", "target", taken.cast("long").alias("taken")
+        *own, "size", "source_size", "target", taken.cast("long").alias("taken")
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tweetscope.llm.components import connected_components
-from tweetscope.llm.texts import map_columns, read_documents, stored
+from tweetscope.llm.texts import map_columns, read_documents, set_aside, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -131,7 +131,7 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WO
 
     Rows without an id come after all others. Of repeated rows one stays.
     """
-    columns = documents.columns
+    documents, own = set_aside(documents, "doc_id", "text")
     rows = stored(_fingerprinted(documents, shingle_words).withColumn("_row", F.monotonically_increasing_id()),
                   "fingerprinted")
     groups = _groups(rows, max_bits, crowd)
@@ -139,7 +139,7 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WO
     first = rows.groupBy("_f").agg(F.min(order).alias("first"))
     first = first.join(groups, F.col("_f") == F.col("f"), "left").groupBy(F.coalesce("root", "_f").alias("root"))
     kept = first.agg(F.min("first")["row"].alias("_kept"))
-    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").select(*columns)
+    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").select(*own)
 
 
 def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

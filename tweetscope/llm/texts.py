@@ -48,7 +48,8 @@ def map_columns(
     kept = [f for f in df.schema if f.name.lower() not in gone]
     schema = StructType(kept + list(new))
     arrow = to_arrow_schema(schema)
-    read = df.select([_quoted(f.name) for f in kept] + [_quoted(c).alias(f"_in_{c}") for c in inputs])
+    longest = max([f.name for f in kept], key=len, default="")
+    read = df.select([_quoted(f.name) for f in kept] + [_quoted(c).alias(f"{longest}_{c}") for c in inputs])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
@@ -88,6 +89,17 @@ def with_own_columns(documents: DataFrame, work: Callable[[DataFrame], DataFrame
     return done.select([F.col(name).alias(c) for c, name in aside.items()])
 
 
+def set_aside(documents: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """Documents with the ``used`` columns and all others in one, and what brings back every column in its place.
+
+    Whatever columns an operator adds on its way, they can't meet those of its input.
+    """
+    others = [c for c in documents.columns if c.lower() not in used]
+    held = F.struct(*[_quoted(c) for c in others], F.lit(0).alias("_")).alias("_own")
+    back = [F.col("_own").getField(c).alias(c) if c in others else F.col(c) for c in documents.columns]
+    return documents.select(*[c for c in documents.columns if c not in others], held), back
+
+
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 

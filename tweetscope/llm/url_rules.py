@@ -74,7 +74,8 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
                                               lambda i: F.slice(labels, i, F.size(labels)))).alias("parent"))
     looked_up = parents.select(_key(F.col("parent"), F.col("path")).alias("key"), F.lit(1).alias("is_url"), "host", "path")
     events = looked_up.unionByName(_open_rules(rules).withColumn("is_url", F.lit(0)), allowMissingColumns=True)
-    ranges = stored(events.repartitionByRange("key", "is_url").withColumn("range", F.spark_partition_id()), "url-ranges")
+    # Host and path as well: the home pages of all hosts under one parent share a key.
+    ranges = stored(events.repartitionByRange("key", "is_url", "host", "path").withColumn("range", F.spark_partition_id()), "url-ranges")
 
     # The stack that each range starts with: one row for each range.
     ends = ranges.groupBy(F.col("range").alias("_range")).agg(F.max_by("stack", F.when(F.col("is_url") == 0, F.col("key"))).alias("end"))
@@ -100,8 +101,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """
     pages = pages.drop(*[c for c in pages.columns if c.lower() in ("host", "path", "rule", "verdict")])
     parsed = pages.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
-    matched = match_rules(parsed, rules).select(F.col("host").alias("_host"), F.col("path").alias("_path"), "rule", "verdict")
-    return parsed.join(matched, (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")), "left").select(
+    return parsed.join(match_rules(parsed, rules), ["host", "path"], "left").select(
         *pages.columns, "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
 
 
