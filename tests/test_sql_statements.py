@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from tweetscope.operators import bayes, dedupe, geo, nearest, profile, reports, words
+from tweetscope.operators import bayes, dedupe, geo, hours, nearest, profile, reports, words
 from tweetscope.operators import posters as poster_rules
 from tweetscope.plans import classify, exploration, ingest, posters
 from tweetscope.streaming import jobs as streaming
@@ -69,6 +69,7 @@ CASES = [
     ("streaming_peak_local_hour", streaming.streaming_peak_local_hour, geo.PEAK_LOCAL_HOUR_SQL),
     ("map_density_levels", exploration.map_density_levels, geo.MAP_DENSITY_LEVELS_SQL),
     ("nearest_places", exploration.nearest_places, nearest.NEAREST_PLACES_SQL),
+    ("unusual_hours", exploration.unusual_hours, hours.UNUSUAL_HOURS_SQL),
     ("offsets_filled", posters.offsets_filled, poster_rules.OFFSETS_FILLED_SQL),
     ("poster_sessions", streaming.poster_sessions, poster_rules.POSTER_SESSIONS_SQL),
     ("poster_history", posters.poster_history, posters.POSTER_HISTORY_SQL),

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetscope.operators import geo, nearest, profile, reports, words
+from tweetscope.operators import geo, hashtags, hours, nearest, network, profile, reports, words
 from tweetscope.plans.output import columns_report, publish
 from tweetscope.sources.store import (
     commit_version,
@@ -371,6 +371,22 @@ def nearest_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_places(positions, nearest.place_centres(tweets))
 
 
+def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a country's messages lie far outside their usual range: events and collector outages."""
+    return hours.unusual_hours(read_tweets(spark, tables_dir))
+
+
+def place_importance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Importance of each place in the network of posters' moves."""
+    flows = geo.place_flows(read_tweets(spark, tables_dir))
+    return network.place_importance(flows, new_run_dir(spark, "place_importance", out_dir))
+
+
+def hashtag_sets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sets of hashtags that are often used together in one message."""
+    return hashtags.hashtag_sets(read_tweets(spark, tables_dir), new_run_dir(spark, "hashtag_sets", out_dir))
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate ten commonest US words from a fixed-size sketch."""
     return words.approx_top_words(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir))
