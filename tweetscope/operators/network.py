@@ -20,18 +20,21 @@ def place_importance(flows: DataFrame, work_dir: str, damping: float = DAMPING,
     moves, and the rest to all places alike; so does all of it where nobody leaves.
     The importance of all places adds up to 1. Rounds are stored under ``work_dir``.
 
-    What all places get alike is the same number for each, so it can start as 1 and
-    be scaled at the end: each step adds what the last addition passes on. All that
-    would still follow is a smaller share of a place's value than the largest
-    addition, so the rounds end once that is within ``tolerance``.
+    What all places get alike is the same number for each, so it can be 1 until all
+    values are scaled at the end. They start from the solution of a network that
+    treats all places alike; each step corrects them by what the last correction
+    passes on. All corrections to come are a smaller share of a place's value than
+    the largest one now, so the rounds end once that is within ``tolerance``.
     """
     leaving = flows.groupBy(F.col("from_place").alias("place")).agg(F.sum("moves").alias("all_moves"))
     links = write_parquet(flows.join(leaving, F.col("from_place") == F.col("place")).select(
         "from_place", "to_place", (F.col("moves") / F.col("all_moves") * damping).alias("share")), f"{work_dir}/links")
-    places = links.select(F.explode(F.array("from_place", "to_place")).alias("place_name")).distinct()
-    state = write_parquet(places.select("place_name", F.lit(1.0).alias("value"), F.lit(1.0).alias("added")), f"{work_dir}/round-0")
+    alike = 1 / (1 - damping)
+    reached = links.select("from_place", F.lit(0.0).alias("share")).union(links.select("to_place", "share"))
+    places = reached.groupBy(F.col("from_place").alias("place_name")).agg((1 + alike * F.sum("share") - alike).alias("added"))
+    state = write_parquet(places.select("place_name", (alike + F.col("added")).alias("value"), "added"), f"{work_dir}/round-0")
     number = 0
-    while (state.agg(F.max("added")).first()[0] or 0.0) > tolerance:
+    while (state.agg(F.max(F.abs("added"))).first()[0] or 0.0) > tolerance:
         for _ in range(STEPS):
             passed = links.join(state.select("place_name", "added"), F.col("from_place") == F.col("place_name")).groupBy(
                 F.col("to_place").alias("place_name")).agg(F.sum(F.col("added") * F.col("share")).alias("now"))
