@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 
 from tweetscope.llm import (
     boosting,
@@ -48,12 +49,25 @@ def test_near_copies_match_brute_force(spark):
         assert {tuple(r) for r in simhash.link_fingerprints(table, crowd=crowd).collect()} == want
 
 
-def test_one_block_of_shared_lines_is_held_at_a_time(spark):
+def test_texts_are_read_once_however_many_shards_exist(spark):
+    """Rows without an id, repeated rows and lines repeated within a text, with all lines in shards."""
     lines = [" ".join(words(8)) for _ in range(40)]
-    docs = documents(spark, ["\n".join(lines)] * 4)
-    result = line_dedup.drop_shared_lines(docs, hashes_per_shard=10, max_block_bytes=1)
-    assert result._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
-    assert sorted((r.doc_id, r.n_dropped) for r in result.collect()) == [(0, 40), (1, 40), (2, 40), (3, 0)]
+    text = "\n".join(lines + lines[:5])
+    docs = spark.createDataFrame([(i, text, "x") for i in (0, 1, 2, 3, 3, None, None)] + [(4, None, "x")],
+                                 "doc_id long, text string, N_lines string").withColumn("_gone", F.lit("own"))
+    plans = []
+    for size in (1, 10):
+        result = line_dedup.drop_shared_lines(docs, hashes_per_shard=size, broadcast_lines=0)
+        plans.append(result._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow"))
+        assert sorted(((r.doc_id, r.n_lines, r.n_dropped, r._gone) for r in result.collect()), key=str) == sorted(
+            [(i, 45, 45, "own") for i in (0, 1, 2, None, None)] + [(3, 45, 0, "own")] * 2 + [(4, 1, 0, "own")], key=str)
+    assert plans == [3, 3]  # ask, answer, remove
+
+
+def test_most_frequent_lines_are_broadcast(spark):
+    lines = spark.createDataFrame([(i, n) for i, n in enumerate([3, 3, 3, 5, 9, 17, 18])], "hash long, documents long")
+    assert [line_dedup._frequent_from(lines, most) for most in (0, 1, 2, 3, 4, 6, 7)] == [32, 32, 16, 8, 4, 4, 1]
+    assert line_dedup._frequent_from(lines.limit(0), 5) == 1
 
 
 def test_components(spark):
@@ -62,8 +76,8 @@ def test_components(spark):
     assert got == {i: 0 for i in range(41)} | {i: 50 for i in [*range(50, 60), 100]}
 
 
-@pytest.mark.parametrize("blocks", [64_000_000, 1])
-def test_lines_match_brute_force(spark, blocks):
+@pytest.mark.parametrize("held", [1000, 5, 0])
+def test_lines_match_brute_force(spark, held):
     lines = [" ".join(words(6)) for _ in range(12)] + ["short", ""]
     texts = ["\n".join(rnd.choice(lines).upper() + " " * rnd.randint(0, 2) for _ in range(8)) for _ in range(15)]
     holders = defaultdict(set)
@@ -72,7 +86,7 @@ def test_lines_match_brute_force(spark, blocks):
             holders[line.strip().lower()].add(i)
     gone = lambda i, line: len(k := line.strip().lower()) >= 20 and len(holders[k]) >= 3 and max(holders[k]) != i
     want = {i: "\n".join(x for x in t.split("\n") if not gone(i, x)) for i, t in enumerate(texts)}
-    got = line_dedup.drop_shared_lines(documents(spark, texts), hashes_per_shard=4, max_block_bytes=blocks)
+    got = line_dedup.drop_shared_lines(documents(spark, texts), hashes_per_shard=4, broadcast_lines=held)
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
