@@ -1,4 +1,4 @@
-"""Frequent hashtag sets, place importance and unusual hours against plain versions, on made-up messages."""
+"""Frequent hashtag sets, place importance, shared audiences, guessed places and unusual hours against plain versions, on made-up messages."""
 
 import random
 from itertools import combinations
@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import tweet
-from tweetscope.operators import hashtags, hours, network
+from tweetscope.operators import guess, hashtags, hours, network
 
 
 def test_hashtag_sets_match_brute_force(make_tweets, scratch):
@@ -54,3 +54,30 @@ def test_outage_and_event_are_found(make_tweets):
     rows += [tweet(code="NZ", utc=6 * hour)] * 2
     got = {tuple(r) for r in hours.unusual_hours(make_tweets(rows)).collect()}
     assert got == {("US", (4 * week + 5) * hour, 0, 12, 12), ("FR", (7 * week + 5) * hour, 9, 2, 2)}
+
+
+def test_audiences_are_estimated_within_bounds(spark):
+    """Places with 3,000 made-up posters each, of which two share from none to all."""
+    common = {"A": range(0, 3000), "B": range(1000, 4000), "C": range(0, 3000), "D": range(9000, 9010), "E": range(9005, 9015)}
+    rows = [(place, f"user{i}") for place, users in common.items() for i in users] + [("A", ""), ("D", "user9000")]
+    tweets = spark.createDataFrame(rows, "place_name string, username string")
+    exact = {(r.place_a, r.place_b): (r.shared_users, round(r.similarity, 4)) for r in network.audience_overlap(tweets).collect()}
+    assert exact == {("A", "B"): (2000, 0.5), ("A", "C"): (3000, 1.0), ("B", "C"): (2000, 0.5), ("D", "E"): (5, 0.3333)}
+    near = {(r.place_a, r.place_b): r for r in network.audience_overlap(tweets, compared=1500).collect()}
+    assert near.keys() == exact.keys()
+    for pair, (shared, similarity) in exact.items():
+        assert abs(near[pair].shared_users - shared) < 0.1 * 4000 and abs(near[pair].similarity - similarity) < 0.12
+        assert near[pair].similarity <= 1
+    assert (near["D", "E"].shared_users, round(near["D", "E"].similarity, 4)) == (5, 0.3333)
+
+
+def test_every_text_gets_a_place(make_tweets):
+    training = make_tweets([tweet(text="Tall towers here", place="City")] * 30 + [tweet(text="green fields here", place="Farm")] * 20)
+    places = guess.place_sizes(training)
+    weights = guess.term_weights(training, places)
+    texts = ["TOWERS", "fields of wheat", "unseen", "", " "]
+    asked = make_tweets([tweet(text=t) for t in texts + texts])
+    got = {r.tweet_text: r.place_name for r in guess.guess_places(asked, weights, places).collect()}
+    assert got == {"TOWERS": "City", "fields of wheat": "Farm", "unseen": "City", "": "City", " ": "City"}
+    none = guess.place_sizes(training.limit(0))
+    assert guess.guess_places(asked, guess.term_weights(training.limit(0), none), none).collect() == []

@@ -5,9 +5,10 @@ import math
 import duckdb
 import pytest
 
-from tweetscope.operators import bayes, dedupe, geo, hours, nearest, profile, reports, words
+from tweetscope.operators import bayes, dedupe, geo, hours, nearest, network, profile, reports, words
 from tweetscope.operators import posters as poster_rules
 from tweetscope.plans import classify, exploration, ingest, posters
+from tweetscope.streaming import changes, reactions
 from tweetscope.streaming import jobs as streaming
 
 CASES = [
@@ -73,6 +74,9 @@ CASES = [
     ("offsets_filled", posters.offsets_filled, poster_rules.OFFSETS_FILLED_SQL),
     ("poster_sessions", streaming.poster_sessions, poster_rules.POSTER_SESSIONS_SQL),
     ("poster_history", posters.poster_history, posters.POSTER_HISTORY_SQL),
+    ("apply_message_changes", changes.apply_message_changes, changes.MESSAGES_AFTER_CHANGES_SQL),
+    ("mention_reactions", reactions.mention_reactions, reactions.MENTION_REACTIONS_SQL),
+    ("audience_overlap", exploration.audience_overlap, network.AUDIENCE_OVERLAP_SQL),
     ("city_words_report", exploration.city_words_report, words.CITY_WORDS_REPORT_SQL),
     ("exploration_reports", exploration.exploration_reports, exploration.EXPLORATION_REPORTS_SQL),
     ("tsv_roundtrip", ingest.tsv_roundtrip, ingest.TSV_ROUNDTRIP_SQL),
@@ -99,7 +103,7 @@ def _rows(rows):
 def tables(request, data_dir):
     folder = f"{data_dir}/{request.param}"
     con = duckdb.connect()
-    for t in ("geotweets", "tweet_lines", "query_texts", "stop_words"):
+    for t in ("geotweets", "tweet_lines", "query_texts", "stop_words", "message_changes"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return folder, con
 

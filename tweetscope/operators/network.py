@@ -1,4 +1,4 @@
-"""Importance of places in the network of moves between them."""
+"""The network of places: importance by the moves between them, and audiences that they share."""
 
 from __future__ import annotations
 
@@ -44,3 +44,46 @@ def place_importance(flows: DataFrame, work_dir: str, damping: float = DAMPING,
         state = write_parquet(state, f"{work_dir}/round-{number}")
     total = state.agg(F.sum("value")).first()[0] or 1.0
     return state.select("place_name", (F.col("value") / total).alias("importance"))
+
+
+# Posters of a place that are compared, about: all of them in places with fewer.
+POSTERS_COMPARED = 65_536
+# Places whose audiences differ more than this in size share too little to be listed.
+LEAST_SIMILARITY = 0.01
+
+
+def audience_overlap(tweets: DataFrame, compared: int = POSTERS_COMPARED) -> DataFrame:
+    """``place_a, place_b, shared_users, similarity`` of pairs of place names with common posters.
+
+    ``similarity`` is the shared part of the posters of either place. Places with
+    up to ``compared`` posters are compared exactly. Of larger ones only posters
+    with a low hash count, the same in every place, and the number found in both
+    is scaled up; its error is then below two percent of all posters of the pair
+    (five standard deviations, at 65,536). Pairs of which one place has less than
+    a hundredth of the other's posters are left out.
+    """
+    members = tweets.where("username <> ''").select("place_name", "username").distinct()
+    sizes = members.groupBy("place_name").agg(F.count(F.lit(1)).alias("size"))
+    share = F.least(F.lit(1.0), compared / F.col("size"))
+    low = F.pmod(F.xxhash64("username"), F.lit(1 << 52)) / float(1 << 52)
+    kept = members.join(sizes, "place_name").withColumn("share", share).where(low < F.col("share"))
+    a, b = (kept.select("username", F.struct("place_name", "size", "share").alias(side)) for side in "ab")
+    near = F.least("a.size", "b.size") >= LEAST_SIMILARITY * F.greatest("a.size", "b.size")
+    found = a.join(b, "username").where((F.col("a.place_name") < F.col("b.place_name")) & near).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"))
+    scaled = F.round(F.col("n") / F.least("a.share", "b.share")).cast("bigint")
+    shared = F.least(scaled, F.col("a.size"), F.col("b.size"))
+    return found.select(F.col("a.place_name").alias("place_a"), F.col("b.place_name").alias("place_b"), shared.alias("shared_users"),
+                        (shared / (F.col("a.size") + F.col("b.size") - shared)).alias("similarity"))
+
+
+# SQL statement (DuckDB dialect) of the exact overlap of all pairs listed.
+AUDIENCE_OVERLAP_SQL = f"""
+WITH m AS (SELECT DISTINCT place_name, username FROM geotweets WHERE username <> ''),
+s AS (SELECT place_name, count(*) AS size FROM m GROUP BY 1),
+p AS (SELECT a.place_name AS place_a, b.place_name AS place_b, count(*) AS shared_users
+      FROM m a JOIN m b ON a.username = b.username AND a.place_name < b.place_name GROUP BY ALL)
+SELECT place_a, place_b, shared_users, shared_users / (a.size + b.size - shared_users) AS similarity
+FROM p JOIN s a ON a.place_name = place_a JOIN s b ON b.place_name = place_b
+WHERE least(a.size, b.size) >= {LEAST_SIMILARITY} * greatest(a.size, b.size)
+"""

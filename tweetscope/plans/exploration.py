@@ -382,6 +382,11 @@ def place_importance(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return network.place_importance(flows, new_run_dir(spark, "place_importance", out_dir))
 
 
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many posters each pair of places shares."""
+    return network.audience_overlap(read_tweets(spark, tables_dir))
+
+
 def hashtag_sets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sets of hashtags that are often used together in one message."""
     return hashtags.hashtag_sets(read_tweets(spark, tables_dir), new_run_dir(spark, "hashtag_sets", out_dir))
