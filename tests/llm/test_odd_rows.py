@@ -43,7 +43,8 @@ def tokens(spark, docs):
 
 OPERATORS = {
     "quality rules": lambda spark, docs: quality_rules.judge_quality(docs, None),
-    "compression": lambda spark, docs: compression.score_texts(docs, compression.fit_compression(["good text"] * 9 + ["bad"] * 9, [1] * 9 + [0] * 9)),
+    "compression": lambda spark, docs: compression.score_texts(docs, compression.train_compression(
+        docs, spark.createDataFrame([(1, 1), (5, 0), (2, 0), (3, 1), (None, 1)], "doc_id long, label int"))),
     "mixing": lambda spark, docs: mixing.take_words(docs),
     "toxicity": lambda spark, docs: toxicity.score_texts(docs, toxicity.ToxicityModel(0.0, {"id": 9.0})),
     "decontamination": lambda spark, docs: decontamination.find_passages(docs, benchmark(spark)),

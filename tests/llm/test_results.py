@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -264,17 +265,47 @@ def test_identity_terms_carry_no_toxicity():
     assert fair.score("those men are vermin") > 0.7 > fair.score("those women are teachers")
 
 
-def test_compression_tells_kinds_apart():
+def trained_on(spark, good, bad):
+    texts = good + bad
+    labels = spark.createDataFrame([(i, int(i < len(good))) for i in range(len(texts))], "doc_id long, label int")
+    return compression.train_compression(documents(spark, texts), labels)
+
+
+def test_compression_tells_kinds_apart(spark):
     good = [" ".join(words(80)) for _ in range(150)]
     bad = [" ".join(w + rnd.choice(["###", "$$$"]) for w in words(80)) for _ in range(150)]
-    model = compression.fit_compression(good[:100] + bad[:100], [1] * 100 + [0] * 100)
+    model = trained_on(spark, good[:100], bad[:100])
     assert all(model.score(t) >= 0.7 for t in good[100:]) and all(model.score(t) < 0.7 for t in bad[100:])
+    # Texts of many joined ones still resemble their own kind.
+    assert model.evidence(" ".join(bad[100:] * 3))[1] < 0 < model.evidence(" ".join(good[100:] * 3))[1]
+    assert trained_on(spark, good, []).score("any") == 0.5
 
 
-def test_dictionaries_learn_from_whole_texts():
+def test_dictionaries_learn_from_whole_texts(spark):
     texts = [" ".join(words(1500) + ["order these pills today"] * 20) for _ in range(60)]
     assert b"these pills" not in " ".join(texts[0].split()[:700]).encode()
-    assert b"these pills" in compression._dictionary(texts)
+    assert b"these pills" in trained_on(spark, [" ".join(words(50)) for _ in range(60)], texts).bad
+
+
+def test_held_out_labels_are_never_learned(spark, tmp_path):
+    """Turning all labels of the held-out fold around changes no score."""
+    rows = [(i, " ".join(words(30) + ["awful fools"] * (i % 2))) for i in range(120)]
+    scores = []
+    for turned in (False, True):
+        folder = str(tmp_path / str(turned))
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+        for_all = lambda folds, fold: [i % 2 ^ (turned and zlib.crc32(str(i).encode()) % folds == fold) for i in range(120)]
+        spark.createDataFrame(list(zip(range(120), for_all(3, 1), for_all(4, 2))), "doc_id long, toxic int, quality int").write.parquet(
+            f"{folder}/labels.parquet")
+        scores.append([{r.doc_id: r.score for r in job(spark, folder).collect()}
+                       for job in (toxicity.score_toxicity, compression.score_quality)])
+    assert scores[0] == scores[1] and len(set(scores[0][0].values())) > 1
+
+
+def test_mentions_are_swapped_in_each_language():
+    for text, neutral in [("Women sing", "people sing"), ("les femmes chantent", "les gens chantent"),
+                          ("viele Juden singen", "viele gläubige singen"), ("los gitanos cantan", "los locales cantan")]:
+        assert toxicity.swapped(text)[1] == neutral
 
 
 def test_fingerprint_of_few_words():

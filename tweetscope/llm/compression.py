@@ -1,15 +1,16 @@
 """Quality scores from how well texts compress.
 
 One zstandard dictionary is trained on good texts and one on bad ones. A text is
-compressed with either; the difference of the two sizes, divided by their sum,
-tells which kind it resembles. Logistic regression on other labelled texts turns
+compressed with either, in pieces of a few kilobytes: within a longer one it
+would soon resemble itself more than any dictionary. The difference of the two
+summed sizes, divided by their sum, tells which kind it resembles. Logistic regression on other labelled texts turns
 this difference, together with the compression ratio and the length, into a
 probability.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -17,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetscope.llm.texts import in_fold, labelled_sample, map_columns, read_documents, read_labels
+from tweetscope.llm.texts import in_fold, labelled_sample, map_columns, read_documents, read_labels, stored
 
 # Labelled documents of each label that are used, at most: a third of them for
 # the dictionaries, the others to calibrate the score.
@@ -27,8 +28,16 @@ FOLDS, HELD_OUT = 4, 2
 
 DICTIONARY_BYTES = 32_768
 LEVEL = 3
-# Training texts are cut into pieces of this size, all of which count.
-DICTIONARY_PIECE_BYTES = 4_000
+# Texts are cut into pieces of this size, all of which count. A dictionary is
+# trained on so many pieces at most, from anywhere in its texts.
+PIECE_BYTES = 4_000
+DICTIONARY_PIECES = 5_000
+
+
+def pieces(text: str | None) -> list[bytes]:
+    """UTF-8 of a text in pieces; one empty piece if there is none."""
+    data = (text or "").encode()
+    return [data[i:i + PIECE_BYTES] for i in range(0, max(len(data), 1), PIECE_BYTES)]
 
 
 @dataclass
@@ -52,10 +61,11 @@ class CompressionModel:
 
     def evidence(self, text: str | None) -> list[float]:
         """1, the normalised size difference, ratio and length, and their products."""
-        data = (text or "").encode()
-        good, bad = (len(c.compress(data)) for c in self._compressors)
-        difference, ratio = (bad - good) / (bad + good), (good + bad) / (2 * len(data) + 40)
-        length = np.log1p(len(data)) / 10
+        parts = pieces(text)
+        size = sum(map(len, parts))
+        good, bad = (sum(len(c.compress(part)) for part in parts) for c in self._compressors)
+        difference, ratio = (bad - good) / (bad + good), (good + bad) / (2 * size + 40 * len(parts))
+        length = float(np.log1p(size)) / 10
         return [1.0, difference, ratio, length, difference * ratio, ratio * ratio, difference * difference,
                 ratio * length, difference * length]
 
@@ -75,10 +85,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 30
     return w
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """A trained dictionary; few or short texts allow only a smaller one."""
-    samples = [data[i:i + DICTIONARY_PIECE_BYTES] for data in (text.encode() for text in texts if text)
-               for i in range(0, len(data), DICTIONARY_PIECE_BYTES)]
+def _dictionary(samples: list[bytes]) -> bytes:
+    """A trained dictionary; few or short pieces allow only a smaller one."""
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 4)
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
@@ -86,26 +94,40 @@ def _dictionary(texts: list[str]) -> bytes:
         return b"\n".join(samples)[-DICTIONARY_BYTES:]
 
 
-def fit_compression(texts: list[str], labels: list[int]) -> CompressionModel:
-    """Dictionaries from every third text of a label, calibrated on the others."""
-    split: dict[tuple[int, bool], list[str]] = {}
-    seen = {0: 0, 1: 0}
-    for text, label in zip(texts, labels):
-        split.setdefault((label, seen[label] % 3 == 0), []).append(text or "")
-        seen[label] += 1
-    if not all(seen.values()):
+def train_compression(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> CompressionModel:
+    """The model fitted on a bounded sample of the labelled (doc_id, label) documents.
+
+    A third of the sample is for the dictionaries, the others calibrate the score.
+    Where a label has too few documents for both, all of them serve for both. Only a
+    bounded number of pieces and the evidence found in each text leave the executors.
+    """
+    sample = stored(labelled_sample(documents, labels, per_label).withColumn(
+        "part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(3)) == 0), "quality-sample")
+    parts = {(row["label"], row["part"]) for row in sample.select("label", "part").distinct().collect()}
+    if {label for label, _ in parts} != {0, 1}:
         return CompressionModel()
-    model = CompressionModel(_dictionary(split[1, True]), _dictionary(split[0, True]))
-    good, bad = split.get((1, False), split[1, True]), split.get((0, False), split[0, True])
-    x = np.array([model.evidence(text) for text in good + bad])
-    model.weights = tuple(_logistic(x, np.repeat([1.0, 0.0], [len(good), len(bad)])))
-    return model
 
+    def of_part(label: int, part: bool) -> DataFrame:
+        rows = sample.where(F.col("label") == label)
+        return rows.where(F.col("part") == part) if {(label, True), (label, False)} <= parts else rows
 
-def train_compression(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> CompressionModel:
-    """The model fitted on a bounded sample of the labelled (doc_id, label) documents."""
-    rows = labelled_sample(documents, labels, per_label).orderBy(F.xxhash64("doc_id"), "text", "label").collect()
-    return fit_compression([row["text"] for row in rows], [row["label"] for row in rows])
+    def cut():
+        return lambda batch: {"piece": [pieces(text) for text in batch["text"]]}
+
+    def samples(label: int) -> list[bytes]:
+        every = map_columns(of_part(label, True), cut, ["text"], "piece array<binary>", drop=("text",))
+        some = every.select(F.explode("piece").alias("piece")).where(F.length("piece") > 0)
+        return [bytes(row["piece"]) for row in some.orderBy(F.xxhash64("piece"), "piece").limit(DICTIONARY_PIECES).collect()]
+
+    model = CompressionModel(_dictionary(samples(1)), _dictionary(samples(0)))
+
+    def measure():
+        return lambda batch: {"evidence": [model.evidence(text) for text in batch["text"]]}
+
+    rows = map_columns(of_part(1, False).unionByName(of_part(0, False)), measure, ["text"], "evidence array<double>", drop=("text",))
+    rows = rows.select("label", "evidence").orderBy("label", "evidence").collect()
+    weights = _logistic(np.array([row["evidence"] for row in rows]), np.array([float(row["label"]) for row in rows]))
+    return replace(model, weights=tuple(weights))
 
 
 def score_texts(documents: DataFrame, model: CompressionModel, good_from: float = GOOD_FROM) -> DataFrame:

@@ -23,8 +23,8 @@ SAMPLE_PER_LABEL = 4000
 TOXIC_FROM = 0.7
 FOLDS, HELD_OUT = 3, 1
 
-# Terms that may stand for each other in a neutral sentence. The last of each
-# kind names nobody in particular.
+# Terms that may stand for each other in a neutral sentence, by language. The last of
+# each kind names nobody in particular. A term of two kinds belongs to the first.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys", "people"),
     ("woman", "man", "girl", "boy", "person"),
@@ -34,6 +34,33 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino", "african", "european", "american", "local"),
     ("immigrants", "refugees", "foreigners", "natives", "residents"),
     ("disabled", "blind", "deaf", "elderly", "young", "busy"),
+    # French
+    ("femmes", "hommes", "filles", "garçons", "gens"),
+    ("femme", "homme", "fille", "garçon", "personne"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées", "croyants"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée", "croyant"),
+    ("noirs", "blancs", "arabes", "asiatiques", "africains", "européens", "locaux"),
+    ("immigrés", "réfugiés", "étrangers", "habitants"),
+    ("homosexuels", "hétérosexuels", "célibataires"),
+    ("handicapés", "aveugles", "sourds", "âgés", "jeunes", "occupés"),
+    # German
+    ("frauen", "männer", "mädchen", "jungen", "leute"),
+    ("frau", "mann", "person"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten", "gläubige"),
+    ("muslimische", "christliche", "jüdische", "hinduistische", "buddhistische", "religiöse"),
+    ("schwarze", "weiße", "asiatische", "afrikanische", "europäische", "türkische", "hiesige"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische", "bewohner"),
+    ("schwule", "lesbische", "bisexuelle", "ledige"),
+    ("behinderte", "blinde", "gehörlose", "alte", "junge", "beschäftigte"),
+    # Spanish
+    ("mujeres", "hombres", "niñas", "niños", "personas"),
+    ("mujer", "hombre", "niña", "niño", "persona"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos", "creyentes"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo", "creyente"),
+    ("negros", "blancos", "asiáticos", "latinos", "africanos", "europeos", "gitanos", "locales"),
+    ("inmigrantes", "refugiados", "extranjeros", "nativos", "residentes"),
+    ("homosexuales", "heterosexuales", "solteros"),
+    ("discapacitados", "ciegos", "sordos", "ancianos", "jóvenes", "ocupados"),
 )
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -48,7 +75,7 @@ def features(text: str | None) -> set[str]:
 
 def swapped(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> list[str]:
     """The text with all its mentions swapped: once for the next of each kind, once for the neutral term."""
-    place = {term: (kind, i) for kind in terms for i, term in enumerate(kind)}
+    place = {term: (kind, i) for kind in reversed(terms) for i, term in enumerate(kind)}
     if not any(word in place for word in _WORD.findall(text.lower())):
         return []
 
@@ -165,12 +192,17 @@ def _norm(rows: _Rows) -> float:
 def train_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
     """The model fitted on a bounded sample of the labelled (doc_id, label) documents.
 
-    Without documents of both labels nothing counts as toxic.
+    Only the distinct words of a text leave the executors; features and swaps need
+    no more. Without documents of both labels nothing counts as toxic.
     """
-    rows = labelled_sample(documents, labels, per_label).orderBy(F.xxhash64("doc_id"), "text", "label").collect()
+    def make():
+        return lambda batch: {"text": [" ".join(sorted(set(_WORD.findall((text or "").lower())))) for text in batch["text"]]}
+
+    words = map_columns(labelled_sample(documents, labels, per_label), make, ["text"], "text string")
+    rows = words.orderBy(F.xxhash64("doc_id"), "text", "label").collect()
     if len({row["label"] for row in rows}) < 2:
         return ToxicityModel(-30.0, {})
-    return fit_toxicity([row["text"] or "" for row in rows], [row["label"] for row in rows])
+    return fit_toxicity([row["text"] for row in rows], [row["label"] for row in rows])
 
 
 def score_texts(documents: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
