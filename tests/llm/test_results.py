@@ -327,6 +327,17 @@ def test_passages_made_of_common_pieces(spark):
     assert all(r.similarity >= 0.8 for r in found)
 
 
+def test_all_holders_of_a_phrase_are_compared(spark):
+    """An edited copy is found though earlier and later documents hold each of its five-word runs too."""
+    passage = words(60)
+    edited = ["changed" if i % 8 == 7 else w for i, w in enumerate(passage)]
+    runs = [words(9) + passage[i:i + 7] for i in range(0, 60, 8)]
+    decoy = [w for run in runs for w in run]
+    texts = [decoy, passage, [w for run in reversed(runs) for w in run], edited]
+    found = passages.repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert [(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found] == [(3, 1, 0, 60)]
+
+
 def test_home_pages_spread_over_ranges(spark):
     """All hosts under one parent look up the same key there, and still no range holds most of them."""
     urls = spark.range(4000).selectExpr("concat('site', id, '.com') AS host", "'/' AS path")
