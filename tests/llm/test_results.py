@@ -338,6 +338,24 @@ def test_all_holders_of_a_phrase_are_compared(spark):
     assert [(r.doc_id, r.other_doc_id, r.start_word, r.end_word) for r in found] == [(3, 1, 0, 60)]
 
 
+def test_chains_are_dropped_only_where_no_passage_lies():
+    """Words near a short chain never rule out a passage that the whole texts hold."""
+    held = dropped = 0
+    for _ in range(3000):
+        a = bytes(rnd.randrange(200) for _ in range(200))
+        edits, near = rnd.choice([0, 0.1, 0.2]), rnd.randint(5, 60)
+        b = b"".join(bytes([rnd.randrange(200)]) * rnd.randrange(3) if rnd.random() < edits or abs(i - 100) > near else a[i:i + 1]
+                     for i in range(200))
+        places = [(i, b.find(a[i:i + 5])) for i in range(90, 110) if a[i:i + 5] in b]
+        if places:
+            chain = places[:1]
+            may = passages._may_hold_passage(*(passages._around(t, p, p, passages.NEAR) for t, p in zip((a, b), chain[0])), chain, 40)
+            holds = bool(passages.align(a, b, chain))
+            assert may or not holds
+            held, dropped = held + holds, dropped + (not may)
+    assert held > 100 and dropped > 100
+
+
 def test_home_pages_spread_over_ranges(spark):
     """All hosts under one parent look up the same key there, and still no range holds most of them."""
     urls = spark.range(4000).selectExpr("concat('site', id, '.com') AS host", "'/' AS path")
