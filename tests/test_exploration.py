@@ -197,3 +197,55 @@ def test_republishing_replaces_the_reports(spark, data_dir, scratch):
     for kept in (current, f"{path}/v-000001-other"):
         with pytest.raises(ValueError):
             remove_version(spark, kept)
+
+
+def test_counts_of_two_parts_add_up(spark, make_tweets):
+    from tweetscope.plans import exploration
+
+    first = [tweet("one two two", place="A"), tweet("one", place=None), tweet(None, place="B", country=None, offset=None),
+             tweet("zwei", place="C", country="Deutschland", code="DE", lat=1.5), tweet("one two two", place="A")]
+    more = [tweet("two", place="A", lat=0.5), tweet("three", place=None, lon=None), tweet("", country=None, utc=None)]
+    stops = spark.createDataFrame([("one",), (None,)], "word string")
+
+    def rows(counts):
+        return {name: sorted(map(tuple, df.select(sorted(df.columns)).collect()), key=repr) for name, df in counts.items()}
+
+    def counts(messages):
+        return exploration.report_counts(make_tweets(messages), stops)
+
+    for part in (more, []):
+        assert rows(exploration.add_counts(counts(first), counts(part))) == rows(counts(first + part))
+
+
+def test_republished_reports_are_those_of_all_messages(spark, data_dir, scratch):
+    from tweetscope.plans import exploration
+    from tweetscope.sources.store import latest_version
+    from tweetscope.sources.tables import read_stop_word_table, read_tweet_lines, read_tweets
+    from tweetscope.sources.tsv import parse_lines, valid_tweets
+
+    folder = f"{data_dir}/sf0.001"
+    exploration.republish_reports(spark, folder, scratch, f"{scratch}/reports")
+    delivered = valid_tweets(parse_lines(read_tweet_lines(spark, folder)), keep=())
+    together, stops = read_tweets(spark, folder).unionByName(delivered), read_stop_word_table(spark, folder)
+    exploration.write_reports(together, stops, f"{scratch}/expected", exploration.report_counts(together, stops))
+
+    def lines(path, name):
+        return [r.value.split("\t") for r in spark.read.text(f"{path}/{name}").collect()]
+
+    published = latest_version(spark, f"{scratch}/reports")
+    for name in exploration.EXPLORATION_REPORTS:
+        got, expected = lines(published, name), lines(f"{scratch}/expected", name)
+        if name == "country_centroids":  # unordered means, whose last digits depend on the order of the sum
+            got = {country: [float(d) for d in degrees] for country, *degrees in got}
+            expected = {country: pytest.approx([float(d) for d in degrees]) for country, *degrees in expected}
+        assert got == expected, name
+
+
+def test_known_counts_spare_reading_the_messages(spark, make_tweets):
+    stops = spark.createDataFrame([("a",)], "word string")
+    messages = make_tweets([tweet("b b c", place="A"), tweet("d", place="B"), tweet("e", place="B")])
+    unread = messages.select(*[F.raise_error(F.lit("read")).cast(f.dataType).alias(f.name) for f in messages.schema])
+    known = words.word_counts_of_country(messages, stops)
+    assert words.top_words(unread, stops, counts=known).collect() == words.top_words(messages, stops).collect()
+    cities = geo.tweets_per_city(messages).orderBy("place_name")
+    assert geo.top_cities(unread, counts=cities).collect() == geo.top_cities(messages).collect()

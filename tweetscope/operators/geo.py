@@ -154,9 +154,16 @@ def tweets_per_city(tweets: DataFrame, country_code: str = "US", place_type: str
     )
 
 
-def top_cities(tweets: DataFrame, country_code: str = "US", place_type: str = "city", n: int = 5) -> DataFrame:
-    """First ``n`` rows of ``tweets_per_city`` with ``city_rank`` 1..n."""
-    ranked = tweets_per_city(tweets, country_code, place_type).limit(n)
+def top_cities(tweets: DataFrame, country_code: str = "US", place_type: str = "city", n: int = 5,
+               counts: DataFrame | None = None) -> DataFrame:
+    """First ``n`` rows of ``tweets_per_city`` with ``city_rank`` 1..n.
+
+    ``counts`` is the result of ``tweets_per_city`` where it is stored already;
+    the messages are not read again then.
+    """
+    if counts is None:
+        counts = tweets_per_city(tweets, country_code, place_type)
+    ranked = counts.orderBy(F.desc("tweet_count"), F.asc("place_name")).limit(n)
     return ranked.select(
         F.row_number().over(Window.orderBy(F.desc("tweet_count"), F.asc("place_name"))).alias("city_rank"),
         "place_name",

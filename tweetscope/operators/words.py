@@ -56,11 +56,22 @@ def _top_k_per(counts: DataFrame, key: str, k: int, rank_name: str = "word_rank"
     return counts.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
 
+def word_counts_of_country(tweets: DataFrame, stop_words: DataFrame, country_code: str = "US",
+                           min_length: int = 2) -> DataFrame:
+    """``word, frequency`` of one country."""
+    return word_counts(tweets.where(F.col("country_code") == country_code), stop_words, (), min_length)
+
+
 def top_words(tweets: DataFrame, stop_words: DataFrame, country_code: str = "US", k: int = 10,
-              min_length: int = 2) -> DataFrame:
-    """``word_rank, word, frequency``: the ``k`` commonest words of one country."""
-    country = tweets.where(F.col("country_code") == country_code)
-    return _top_k(word_counts(country, stop_words, (), min_length), k)
+              min_length: int = 2, counts: DataFrame | None = None) -> DataFrame:
+    """``word_rank, word, frequency``: the ``k`` commonest words of one country.
+
+    ``counts`` is the result of ``word_counts_of_country`` where it is known
+    already; the messages are not read again then.
+    """
+    if counts is None:
+        counts = word_counts_of_country(tweets, stop_words, country_code, min_length)
+    return _top_k(counts, k)
 
 
 def country_word_counts(tweets: DataFrame, stop_words: DataFrame, min_length: int = 2) -> DataFrame:
@@ -80,17 +91,19 @@ def place_word_frequencies(tweets: DataFrame, stop_words: DataFrame, min_length:
 
 
 def top_words_per_city(tweets: DataFrame, stop_words: DataFrame, country_code: str = "US",
-                       place_type: str = "city", n_cities: int = 5, k: int = 10, min_length: int = 2) -> DataFrame:
+                       place_type: str = "city", n_cities: int = 5, k: int = 10, min_length: int = 2,
+                       city_counts: DataFrame | None = None) -> DataFrame:
     """Top ``k`` words of each of the ``n_cities`` busiest cities of a country.
 
     Cities are ranked on rows of that country and place type, but their words
     come from every row carrying the city's name, whatever its country or
     place type. A city without a surviving word has no rows.
-    ``city_rank, place_name, word_rank, word, frequency``.
+    ``city_rank, place_name, word_rank, word, frequency``. ``city_counts`` is the
+    result of ``tweets_per_city`` where it is stored already.
     """
     from tweetscope.operators.geo import top_cities
 
-    cities = top_cities(tweets, country_code, place_type, n_cities).select("city_rank", "place_name")
+    cities = top_cities(tweets, country_code, place_type, n_cities, city_counts).select("city_rank", "place_name")
     # At most n_cities rows: a proven bound, so the list rides to every task.
     city_rows = tweets.join(F.broadcast(cities), "place_name")
     counts = word_counts(city_rows, stop_words, ("city_rank", "place_name"), min_length)

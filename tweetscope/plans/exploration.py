@@ -8,6 +8,7 @@ seven into one output folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,17 +127,47 @@ def exploration_reports(spark: SparkSession, tables_dir: str, out_dir: str | Non
     counted from the files themselves.
     """
     run = new_run_dir(spark, "exploration_reports", out_dir)
-    write_reports(read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir), run, f"{run}/country_hours")
+    tweets, stop_words = read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir)
+    counts = store_counts(report_counts(tweets, stop_words), f"{run}/counts", SHARED_COUNTS)
+    write_reports(tweets, stop_words, run, counts)
     finish_run(spark, run)
     return report_lines(spark, run)
 
 
-def write_reports(tweets: DataFrame, stop_words: DataFrame, path: str, country_hours: str) -> None:
+# The counts that several reports are made of.
+SHARED_COUNTS = ("country_hours", "cities")
+COUNT_KEYS = {"country_hours": ("country_name", "hour"), "cities": ("place_name",), "words": ("word",)}
+
+
+def report_counts(tweets: DataFrame, stop_words: DataFrame) -> dict[str, DataFrame]:
+    """Counts that the country reports, the city list and the top words are made of."""
+    return {
+        "country_hours": geo.country_hour_sums(tweets),
+        "cities": geo.tweets_per_city(tweets),
+        "words": words.word_counts_of_country(tweets, stop_words),
+    }
+
+
+def add_counts(counts: dict[str, DataFrame], more: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``report_counts`` of two sets of messages together, from those of each."""
+    total = {}
+    for name, keys in COUNT_KEYS.items():
+        both = counts[name].unionByName(more[name])
+        total[name] = both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in both.columns if c not in keys])
+    return total
+
+
+def store_counts(counts: dict[str, DataFrame], path: str, names: Iterable[str] = tuple(COUNT_KEYS)) -> dict[str, DataFrame]:
+    """The counts with those in ``names`` written under the new folder ``path`` and read back."""
+    return counts | {name: write_parquet(counts[name], f"{path}/{name}") for name in names}
+
+
+def write_reports(tweets: DataFrame, stop_words: DataFrame, path: str, counts: dict[str, DataFrame]) -> None:
     """Write the seven exploration reports, each to the folder of its name under ``path``.
 
-    ``country_hours`` is a new folder for the counts that the country reports share.
+    ``counts`` are the ``report_counts`` of the messages, at least the shared ones stored.
     """
-    countries, centroids, peaks = geo.country_reports(write_parquet(geo.country_hour_sums(tweets), country_hours))
+    countries, centroids, peaks = geo.country_reports(counts["country_hours"])
     cols = columns_report
     jobs = {
         "corpus_profile": (_line_report(reports.profile_report(profile.corpus_profile(tweets))), ("line_no",)),
@@ -147,12 +178,13 @@ def write_reports(tweets: DataFrame, stop_words: DataFrame, path: str, country_h
         "country_centroids": (cols("country_name", "latitude", "longitude")(centroids), ()),
         "peak_local_hour": (cols("country_name", "hour", "tweet_count")(peaks), ("country_name",)),
         "tweets_per_city": (
-            cols("place_name", "tweet_count")(geo.tweets_per_city(tweets)),
+            cols("place_name", "tweet_count")(counts["cities"]),
             (F.desc("tweet_count"), F.asc("place_name")),
         ),
-        "top_words": (cols("word", "frequency")(words.top_words(tweets, stop_words)), ("word_rank",)),
+        "top_words": (cols("word", "frequency")(words.top_words(tweets, stop_words, counts=counts["words"])), ("word_rank",)),
         "top_words_per_city": (
-            _line_report(reports.city_words_report(words.top_words_per_city(tweets, stop_words))),
+            _line_report(reports.city_words_report(
+                words.top_words_per_city(tweets, stop_words, city_counts=counts["cities"]))),
             ("city_rank",),
         ),
     }
@@ -170,16 +202,16 @@ def report_lines(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def publish_reports(tweets: DataFrame, stop_words: DataFrame, path: str, work: str) -> str:
+def publish_reports(tweets: DataFrame, stop_words: DataFrame, path: str, counts: dict[str, DataFrame]) -> str:
     """Publish the seven reports of ``tweets`` under ``path``, in place of those published there before.
 
     The reports are written as a new version that readers see (``latest_version``)
     once all seven are complete, so they never find old and new ones mixed.
-    Returns the version's folder. ``work`` is a new folder for shared counts.
+    Returns the version's folder. ``counts`` as for ``write_reports``.
     """
     spark = tweets.sparkSession
     version = next_version_dir(spark, path)
-    write_reports(tweets, stop_words, version, work)
+    write_reports(tweets, stop_words, version, counts)
     commit_version(spark, version)
     return version
 
@@ -193,14 +225,20 @@ def republish_reports(spark: SparkSession, tables_dir: str, out_dir: str | None
     folder of the run if not given); those of the first publication are
     removed once the second is complete, while versions that other runs left
     there stay and are no longer current.
+
+    The second publication adds the counts of the delivered lines to those of
+    the first. Only the profile and the words of the busiest cities, which may
+    be others by then, are taken from all messages again.
     """
     run = new_run_dir(spark, "republish_reports", out_dir)
     path = reports_dir or f"{run}/reports"
     tweets, stop_words = read_tweets(spark, tables_dir), read_stop_word_table(spark, tables_dir)
-    first = publish_reports(tweets, stop_words, path, f"{run}/country_hours_before")
+    counts = store_counts(report_counts(tweets, stop_words), f"{run}/counts_before")
+    first = publish_reports(tweets, stop_words, path, counts)
     before = write_parquet(report_lines(spark, first), f"{run}/lines_before")
     delivered = write_parquet(valid_tweets(parse_lines(read_tweet_lines(spark, tables_dir)), keep=()), f"{run}/delivered")
-    second = publish_reports(tweets.unionByName(delivered), stop_words, path, f"{run}/country_hours_after")
+    counts = store_counts(add_counts(counts, report_counts(delivered, stop_words)), f"{run}/counts_after", SHARED_COUNTS)
+    second = publish_reports(tweets.unionByName(delivered), stop_words, path, counts)
     remove_version(spark, first)
     finish_run(spark, run)
     return before.withColumnRenamed("lines", "lines_before").join(
