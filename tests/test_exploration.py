@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,6 +183,23 @@ def test_map_cells_at_the_edges(make_tweets):
         (2047, 1023): (1, 1), (0, 0): (1, 1), (1024, 512): (2, 2), (1023, 511): (1, 1)}
 
 
+def test_map_cells_count_each_poster_once_at_every_level(make_tweets):
+    rng = random.Random(5)
+    rows = [tweet(user=rng.choice(["a", "b", "", None]), lat=rng.choice([rng.uniform(-90, 90), rng.gauss(45, 0.5)]),
+                  lon=rng.choice([rng.uniform(-180, 180), rng.gauss(90, 0.5)])) for _ in range(300)]
+    rows += rows[:50] + [tweet(lat=None), tweet(lon=None)]
+    posters = {}
+    for r in rows:
+        lat, lon, user = r[11], r[12], r[6]
+        for z in range(11) if lat is not None and lon is not None and abs(lat) <= 90 else ():
+            cell = z, int((lon + 180) // (180 / 2**z)), int((lat + 90) // (180 / 2**z))
+            posters.setdefault(cell, []).append(user)
+    counted = geo.map_density_levels(make_tweets(rows))
+    assert {(r.level, r.cell_x, r.cell_y): (r.tweet_count, r.user_count) for r in counted.collect()} == {
+        cell: (len(users), len(set(users) - {None})) for cell, users in posters.items()}
+    assert geo.map_density_levels(make_tweets([])).collect() == []
+
+
 def test_republishing_replaces_the_reports(spark, data_dir, scratch):
     from tweetscope.plans import exploration
     from tweetscope.sources.store import committed_versions, latest_version, list_subdirs, remove_version

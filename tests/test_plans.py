@@ -36,6 +36,13 @@ def test_city_filter_and_columns_reach_the_scan(tables):
     assert "ReadSchema: struct<country_code:string,place_type:string,place_name:string>" in plan
 
 
+def test_map_levels_do_not_shuffle_posters_for_each_level(tables):
+    tweets, _, _ = tables
+    shuffles = [line for line in _plan(geo.map_density_levels(tweets)).splitlines() if "Exchange hashpartitioning" in line]
+    assert any("username" in line for line in shuffles)
+    assert not any("username" in line and "level" in line for line in shuffles)
+
+
 def test_word_jobs_prune_columns_and_broadcast_stop_words(tables):
     tweets, stops, _ = tables
     plan = _plan(words.top_words(tweets, stops))

map_density_levels: count posters of all levels from one sorted list of their cells

Symptom: The job wrote far more to the shuffle than it read, because a row for each poster and cell travelled once for every one of the eleven levels.
Evidence: On 0.07 GB it shuffled 161 MB; 138 MB of them were the 5,378,358 rows of level, cell and poster.
Fix: Each poster's cells of the finest level are sorted along a Z-order curve, which keeps every coarser cell together. A poster is new to a cell where the one before lies outside it, so posters are counted for all levels without shuffling them for each. A very busy poster has at most one row for each cell of the map in that sort, however many messages there are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 377 -> 189 s, shuffle 1.83 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 755 -> 101 MB; at 6 GB of input CPU 2720 -> 428 s, shuffle 8.07 -> 2.18 GB, spill 5.76 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 166 -> 9 s, peak JVM execution memory of a task 2006 -> 271 MB; with hot keys, at 1 GB of input CPU 304 -> 176 s, shuffle 1.59 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 520 -> 101 MB.

@@ -7,6 +7,9 @@ account only ever ships one partial row per executor, never its rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,7 +98,10 @@ def map_density_levels(tweets: DataFrame, levels: int = 11) -> DataFrame:
 
     Messages are counted once, per poster and cell of the finest level. Each
     coarser cell holds four finer ones, so its number is the finer one halved
-    and all levels follow from those counts.
+    and all levels follow from those counts. A poster's cells are sorted along a
+    Z-order curve, which keeps those of every coarser cell together. So a poster
+    is new to a cell of any level exactly where the cell before lies outside it,
+    and posters are counted without a list of them for each level.
     """
     finest = levels - 1
     size = 180 / 2**finest
@@ -107,14 +113,22 @@ def map_density_levels(tweets: DataFrame, levels: int = 11) -> DataFrame:
     on_map = tweets.where((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
     posters = on_map.groupBy(cell("longitude", 180).alias("x"), cell("latitude", 90).alias("y"), "username").agg(
         _n().alias("n"))
-    halved = F.expr(f"transform(sequence(0, {finest}), z -> struct(z AS level, "
-                    f"shiftright(x, {finest} - z) AS cell_x, shiftright(y, {finest} - z) AS cell_y))")
-    cells = posters.select(F.inline(halved), "username", "n")
-    return (
-        cells.groupBy("level", "cell_x", "cell_y", "username").agg(F.sum("n").alias("n"))
-        .groupBy("level", "cell_x", "cell_y")
-        .agg(F.sum("n").alias("tweet_count"), F.count("username").alias("user_count"))
-    )
+    on_curve = posters.withColumn("place", _z_order("x", "y", levels))
+    steps = on_curve.withColumn("last", F.lag("place").over(Window.partitionBy("username").orderBy("place"))).select(
+        "x", "y", "n", "place", "last", F.col("username").isNotNull().alias("named"))
+    cells = steps.select("*", F.explode(F.sequence(F.lit(0), F.lit(finest))).alias("level")).selectExpr(
+        "level", f"shiftright(x, {finest} - level) AS cell_x", f"shiftright(y, {finest} - level) AS cell_y", "n",
+        f"named AND NOT shiftright(place, 2 * ({finest} - level)) <=> shiftright(last, 2 * ({finest} - level)) AS is_new")
+    return cells.groupBy("level", "cell_x", "cell_y").agg(
+        F.sum("n").alias("tweet_count"), F.count_if("is_new").alias("user_count"))
+
+
+def _z_order(x: str, y: str, bits: int) -> Column:
+    """Place of a cell on a Z-order curve: the binary digits of ``x`` and ``y`` in turn."""
+    def digit(c: str, i: int) -> Column:
+        return F.col(c).cast("bigint").bitwiseAND(F.lit(1 << i))
+
+    return reduce(add, [F.shiftleft(digit(x, i), i + 1) + F.shiftleft(digit(y, i), i) for i in range(bits)])
 
 
 def country_hour_sums(tweets: DataFrame) -> DataFrame:
