@@ -120,6 +120,33 @@ def test_benchmark_passages_match_brute_force(spark, bound):
         assert sum(len(split(r.text[s.start:s.end])) for s in r.spans) == r.n_hit
 
 
+def test_benchmark_items_that_share_windows_are_all_found():
+    rng = random.Random(3)
+    few = [b"a", b"b", b"c", b"d"]
+    items = [(rng.choice(["1", "2", "3", None]), " ".join(w.decode() for w in rng.choices(few, k=rng.randint(0, 6)))) for _ in range(12)]
+    matcher = decontamination.Matcher([*items, ("4", items[0][1]), ("5", None)], 3)
+    items.append(("4", items[0][1]))
+    for _ in range(200):
+        text = rng.choices([*few, b"unknown"], k=rng.randint(0, 12))
+        hit, found = set(), set()
+        for item, passage in items:
+            passage = decontamination.normal_words(passage)
+            size = min(3, len(passage))
+            for a in range(len(passage) - size + 1 if size else 0):
+                for b in range(len(text) - size + 1):
+                    if text[b:b + size] == passage[a:a + size]:
+                        hit |= set(range(b, b + size))
+                        found.add(item)
+        spans, got = matcher.find(text)
+        assert ({i for a, b in spans for i in range(a, b)}, got) == (hit, found)
+    assert decontamination.Matcher([("1", " "), ("2", None)], 3).find(few) == ([], set())
+
+
+def test_benchmark_automaton_starts_with_few_followers():
+    matcher = decontamination.Matcher([("1", " ".join(VOCABULARY))], 10)
+    assert len({key[0] for key in matcher.automaton.keys()}) <= 50
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, " ".join(words(rnd.randint(0, 60))), s) for i, s in enumerate(["a"] * 5 + ["b"] * 150 + ["c"] * 60 + [None] * 90)]
     taken = mixing.take_words(spark.createDataFrame(rows, "doc_id long, text string, source string"))

op6_benchmark_decontamination: write words as two digits for the automaton

Symptom: Finding benchmark passages took far more CPU than reading and splitting the texts.
Evidence: On 0.51 GB, 347 of 364 task seconds per GB were Python CPU. A profile of one batch put four fifths of it into the automaton, which looks through the followers of a state one by one; its first state had one for nearly every benchmark word.
Fix: A word is now two digits of its number, so a state has at most about the square root of the vocabulary as followers. Windows of an item share one entry, which makes up for the additional states.
Effect: at 0.6 GB of input CPU 371 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2503 -> 902 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 63 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 145 -> 133 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
+from itertools import chain, repeat
 
 import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
@@ -37,31 +38,47 @@ def normal_words(text: str | None) -> list[bytes]:
 
 
 class Matcher:
-    """An automaton over the word windows of (item id, text) pairs."""
+    """An automaton over the word windows of (item id, text) pairs.
+
+    A word is two digits of its number, the first below ``base`` and the second
+    from there on. The automaton looks through the followers of a state one by
+    one, and with single numbers the first state had one for nearly every word.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int) -> None:
-        self.numbers: dict[bytes, int] = {}
-        windows: dict[tuple[int, ...], set] = {}
+        words = dict.fromkeys(w for _, text in items for w in normal_words(text))
+        base = math.isqrt(len(words)) + 1
+        self.unknown = (0, base)
+        self.digits = {w: (n // base, base + n % base) for n, w in enumerate(words, 1)}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for item, text in items:
-            words = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in normal_words(text))
-            size = min(window, len(words))
-            for i in range(len(words) - size + 1 if words else 0):
-                windows.setdefault(words[i:i + size], set()).add(item)
-        self.automaton = None
-        if windows:
-            self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-            for key, found in windows.items():
-                self.automaton.add_word(key, (len(key), found))
+            digits = self._digits(normal_words(text))
+            size = min(window, len(digits) // 2)
+            own = size, {item}
+            for i in range(0, len(digits) - 2 * size + 1 if size else 0, 2):
+                key = digits[i:i + 2 * size]
+                known = self.automaton.get(key, None)
+                if known is None:
+                    self.automaton.add_word(key, own)
+                elif len(known[1]) == 1:  # may be the set that all windows of an item share
+                    self.automaton.add_word(key, (size, known[1] | {item}))
+                else:
+                    known[1].add(item)
+        if len(self.automaton):
             self.automaton.make_automaton()
 
+    def _digits(self, words: list[bytes]) -> tuple[int, ...]:
+        return tuple(chain.from_iterable(map(self.digits.get, words, repeat(self.unknown))))
+
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
         """Merged word ranges covered by occurrences, and the ids of their items."""
         spans: list[tuple[int, int]] = []
         items: set = set()
-        if self.automaton is None or not words:
+        if not len(self.automaton) or not words:
             return spans, items
-        for end, (size, found) in self.automaton.iter(tuple(self.numbers.get(w, 0) for w in words)):
-            spans.append((end + 1 - size, end + 1))
+        for last_digit, (size, found) in self.automaton.iter(self._digits(words)):
+            end = last_digit // 2 + 1
+            spans.append((end - size, end))
             items |= found
         return merged(spans), items
 
