@@ -136,6 +136,18 @@ def test_exploration_reports_write_seven_files(spark, data_dir, scratch):
     assert cities == [c for c in top5 if c in cities]
 
 
+def test_report_lines_are_counted_in_one_scan(spark, scratch):
+    from tweetscope.plans import exploration
+
+    sizes = dict(zip(exploration.EXPLORATION_REPORTS, (11, 3, 0, 1, 0, 10, 5)))
+    path = f"{scratch}/a b=c"
+    for name, size in sizes.items():
+        spark.range(size).selectExpr("CAST(id AS string) AS value").write.text(f"{path}/{name}")
+    counted = exploration.report_lines(spark, path)
+    assert {r.report: r.lines for r in counted.collect()} == sizes
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_latest_run_finds_the_newest_written_report(spark, data_dir, scratch):
     from tweetscope.plans import exploration
     from tweetscope.sources.store import latest_run

@@ -9,7 +9,6 @@ seven into one output folder.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,11 +194,12 @@ def write_reports(tweets: DataFrame, stop_words: DataFrame, path: str, counts: d
 
 def report_lines(spark: SparkSession, path: str) -> DataFrame:
     """``report, lines``: how many lines each of the seven reports under ``path`` holds."""
-    counts = [
-        spark.read.text(f"{path}/{name}").agg(F.count(F.lit(1)).alias("lines")).select(F.lit(name).alias("report"), "lines")
-        for name in EXPLORATION_REPORTS
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(name) for name in EXPLORATION_REPORTS])).alias("report"))
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    written = spark.read.text([f"{path}/{name}" for name in EXPLORATION_REPORTS]).groupBy(folder.alias("report")).agg(
+        F.count(F.lit(1)).alias("lines"))
+    # An empty report has no line that would name it.
+    return names.join(written, "report", "left").select("report", F.coalesce("lines", F.lit(0)).alias("lines"))
 
 
 def publish_reports(tweets: DataFrame, stop_words: DataFrame, path: str, counts: dict[str, DataFrame]) -> str:
